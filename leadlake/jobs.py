@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS, FEEDS, LEADS, MESSAGES
@@ -33,7 +33,7 @@ from leadlake.operators.sink import (
 )
 from leadlake.plans import consumption as cons
 from leadlake.plans import curated as cur
-from leadlake.plans import loads, quality, report
+from leadlake.plans import loads, quality, replay, report
 from leadlake.plans.routes import clean_rows, clean_rows_with_calendar, typed_rows
 from leadlake.plans.warehouse import (
     Warehouse,
@@ -488,35 +488,17 @@ def scheduled_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_replay_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incremental load run once after each landing file, per feed, into an empty table.
+    """What an incremental load after every landing file leaves stored, per feed.
 
-    Files are taken in arrival order (ties by name). After each one the load
-    cleans every file seen so far and appends the rows after the stored mark.
-    Returns the runs, the rows stored and the clean rows (over all files) that
-    were never stored. The landing log has one row per file, so numbering the
-    files in arrival order is a small sort.
+    Files are taken in arrival order (ties by name); after each one the load
+    would clean all files seen so far and append the rows after the stored
+    mark. The result is derived in grouped passes instead of one load per file,
+    see ``leadlake.plans.replay``. Returns the runs (files), the rows stored,
+    and the clean rows over all files that are never stored.
     """
     log = read_landing_files(spark, tables_dir)
-    arrival = Window.partitionBy("feed").orderBy("landed_at", "src_file")
-    numbered = log.withColumn("arrival", F.row_number().over(arrival)).cache()
-    out = []
-    for name, feed in FEEDS.items():
-        root = new_run_folder(spark, "replay")
-        cells = read_cells(spark, tables_dir, feed)
-        files = numbered.filter(F.col("feed") == name)
-        runs = files.count()
-        for i in range(1, runs + 1):
-            seen = files.filter(F.col("arrival") <= i).select("src_file")
-            loads.incremental_load(spark, cells.join(seen, "src_file", "left_semi"), feed, root)
-        stored = loads.read_source(spark, root, feed).select(*feed.columns)
-        skipped = clean_rows(cells, feed).subtract(stored)
-        out.append(
-            stored.agg(F.count(F.lit(1)).alias("stored"))
-            .join(skipped.agg(F.count(F.lit(1)).alias("skipped")))
-            .select(F.lit(name).alias("feed"), F.lit(runs).cast("long").alias("runs"), "stored", "skipped")
-        )
-    numbered.unpersist()
-    return reduce(DataFrame.unionByName, out)
+    parts = [replay.replay_summary(read_cells(spark, tables_dir, feed), log, feed) for feed in FEEDS.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------------ reports
