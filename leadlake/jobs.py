@@ -340,13 +340,19 @@ def rebuild_table_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def overwrite_table_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert-overwrite of the campaign dimension from a query whose columns bind by position."""
+def overwrite_table_by_position(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
+    """Insert-overwrite of the campaign dimension from a query whose columns bind by position.
+
+    The table first holds an older dimension, built from the files landed
+    before ``cutoff``; the new one, over all files, replaces every row.
+    """
     wh = _warehouse(spark, "dimension")
     ensure_database(spark, wh.consumption)
     table = wh.name(wh.consumption, "dim_campaign")
     create_table(spark, table, cons.DIM_CAMPAIGN_DDL, wh.location(wh.consumption, "dim_campaign"))
-    spark.createDataFrame([("stale campaign", 1), ("another stale one", 2)], cons.DIM_CAMPAIGN_DDL).write.insertInto(table)
+    earlier = _first_run_cells(spark, tables_dir, cutoff)["leads"]
+    older = cons.dim_campaign(cur.d_campaign(typed_rows(earlier, LEADS)))
+    older.select(F.concat(F.col("campaign"), F.lit(" (earlier)")), F.col("sk") + 1000).write.insertInto(table)
     dim = _consumption(spark, tables_dir)["dim_campaign"]
     overwrite_table(dim.select(F.col("campaign").alias("name"), F.col("sk").alias("number")), table)
     return spark.table(table)
@@ -456,16 +462,16 @@ def register_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _source_table_summary(spark: SparkSession, names: list[str]) -> DataFrame:
-    parts = [
-        spark.table(f"`{loads.SOURCE_DATABASE}`.`{n}`")
-        .agg(
-            F.count_distinct(F.struct("y", "m", "d")).alias("partitions"),
-            F.count(F.lit(1)).alias("rows"),
+    """Per registered table: the partitions the catalog knows and the rows read through it."""
+    parts = []
+    for n in names:
+        table = f"`{loads.SOURCE_DATABASE}`.`{n}`"
+        known = spark.sql(f"SHOW PARTITIONS {table}").agg(F.count(F.lit(1)).alias("partitions"))
+        rows = spark.table(table).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(
+            known.withColumn("table_name", F.lit(n)).join(rows.withColumn("table_name", F.lit(n)), "table_name")
         )
-        .select(F.lit(n).alias("table_name"), "partitions", "rows")
-        for n in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select("table_name", "partitions", "rows")
 
 
 def scheduled_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from leadlake.feeds import CALENDAR_COLUMNS, FEEDS, Feed
 from leadlake.operators.filters import event_micros, filter_after_watermark
 from leadlake.operators.sink import append_partitions, ensure_database, overwrite_partitions, register_partitioned
 from leadlake.plans.routes import clean_rows_with_calendar
-from leadlake.session import path_exists
+from leadlake.session import child_folders, path_exists
 from leadlake.sources.parquet import parquet_scan
 
 PARTITIONS = ("y", "m", "d")
@@ -46,24 +46,47 @@ def full_load(cells: DataFrame, feed: Feed, source_root: str) -> int:
     return overwrite_partitions(rows, feed_folder(source_root, feed), PARTITIONS)
 
 
+def _partition_values(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Values of ``name=<int>`` sub-folders, newest first; the NULL partition is skipped."""
+    values = []
+    for child in child_folders(spark, folder):
+        key, _, value = child.partition("=")
+        if key == name and value.lstrip("-").isdigit():
+            values.append(int(value))
+    return sorted(values, reverse=True)
+
+
+def newest_days(spark: SparkSession, folder: str):
+    """Day partitions ``(y, m, d)`` of a source folder, newest first, found by listing folders.
+
+    Only the folders along the way are listed (years, then the months of a
+    year, then its days), never the data files, so the cost does not grow
+    with the rows stored.
+    """
+    for y in _partition_values(spark, folder, "y"):
+        for m in _partition_values(spark, f"{folder}/y={y}", "m"):
+            for d in _partition_values(spark, f"{folder}/y={y}/m={m}", "d"):
+                yield y, m, d
+
+
 def high_watermark(spark: SparkSession, source_root: str, feed: Feed) -> int | None:
     """Latest event already stored for a feed, as epoch microseconds, or None.
 
     A date-valued feed's mark is midnight UTC of its latest day. None means the
-    folder is missing or holds no row; any other read failure propagates. Only
-    the newest day partition is scanned for the maximum: the first query reads
-    partition values only (file footers), the second prunes to that one day.
+    folder is missing or holds no row; any other read failure propagates. The
+    newest day partition is found from the folder names, and only that day is
+    read for the maximum (the next older day if it holds no row).
     """
     folder = feed_folder(source_root, feed)
     if not path_exists(spark, folder):
         return None
     stored = read_source(spark, source_root, feed)
-    newest = stored.where(F.col("y").isNotNull()).agg(F.max(F.struct("y", "m", "d")).alias("p")).first()
-    if newest is None or newest["p"] is None:
-        return None
-    y, m, d = newest["p"]
-    day = stored.where((F.col("y") == y) & (F.col("m") == m) & (F.col("d") == d))
-    return day.agg(F.max(event_micros(day, feed.event)).alias("mark")).first()["mark"]
+    for y, m, d in newest_days(spark, folder):
+        day = stored.where((F.col("y") == y) & (F.col("m") == m) & (F.col("d") == d))
+        mark = day.agg(F.max(event_micros(day, feed.event)).alias("mark")).first()["mark"]
+        if mark is not None:
+            return mark
+    return None
 
 
 def incremental_load(spark: SparkSession, cells: DataFrame, feed: Feed, source_root: str) -> int:

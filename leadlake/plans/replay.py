@@ -32,7 +32,11 @@ from leadlake.plans.routes import clean_rows
 
 
 def arrival_order(landing_files: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's files numbered 1..n by arrival (``landed_at``, then name)."""
+    """The feed's files numbered 1..n by arrival (``landed_at``, then name).
+
+    A single window numbers them: the landing log has one row per file, not
+    per landed row.
+    """
     files = landing_files.filter(F.col("feed") == feed.name).select("src_file", "landed_at")
     return files.withColumn("arrival", F.row_number().over(Window.orderBy("landed_at", "src_file")))
 
@@ -40,9 +44,7 @@ def arrival_order(landing_files: DataFrame, feed: Feed) -> DataFrame:
 def _ordered(feed: Feed, columns: list[str]) -> tuple[F.Column, list[str]]:
     """A struct that sorts rows like the clean route's de-duplication (NULLs last).
 
-    Returns the struct and the column behind each ``v<i>`` field. The files of
-    one feed are numbered by a single window: the landing log has one row per
-    file.
+    Returns the struct and the column behind each ``v<i>`` field.
     """
     rest = [c for c in columns if c not in feed.key]
     ranked = list(feed.order) + [c for c in rest if c not in feed.order]

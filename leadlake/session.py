@@ -36,3 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
