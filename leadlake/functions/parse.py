@@ -62,21 +62,38 @@ def lenient_timestamp(c: Column) -> Column:
     After trimming spaces, accepts ``yyyy-MM-dd`` optionally followed by ``T`` or a
     space and ``HH:mm[:ss[.fraction]]``, optionally ending in ``Z`` or ``+-HH:mm``.
     Text without a zone is UTC. Impossible dates and any other text give NULL.
+
+    One regular expression validates the layout; the parts are then cut at
+    fixed positions, which is far cheaper than extracting each group by regex.
     """
     t = F.trim(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LENIENT_TIMESTAMP_RE, i)
-
-    hours = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).cast("int")
-    minutes = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).cast("int")
-    whole = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("00"))
-    fraction = F.substring(F.concat(part(7), F.lit("000000")), 1, 6)
-    seconds = F.concat(whole, F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.coalesce(F.nullif(F.nullif(part(8), F.lit("")), F.lit("Z")), F.lit("+00:00"))
-    made = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hours, minutes, seconds, zone
+    n = F.length(t)
+    zoned = (F.substring(t, -6, 1).isin("+", "-")) & (F.substring(t, -3, 1) == ":") & (n >= 16)
+    offset_minutes = F.when(
+        zoned,
+        F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")),
+    ).otherwise(F.lit(0))
+    body_len = n - F.when(t.endswith("Z"), F.lit(1)).when(zoned, F.lit(6)).otherwise(F.lit(0))
+    body = F.substring(t, F.lit(1), body_len)
+    timed = body_len >= 16
+    hours = F.when(timed, F.substring(body, 12, 2)).otherwise(F.lit("0")).cast("int")
+    minutes = F.when(timed, F.substring(body, 15, 2)).otherwise(F.lit("0")).cast("int")
+    whole = F.when(body_len >= 19, F.substring(body, 18, 2)).otherwise(F.lit("00"))
+    fraction = F.when(body_len >= 21, F.substring(body, F.lit(21), body_len - 20)).otherwise(F.lit(""))
+    seconds = F.concat(whole, F.lit("."), F.substring(F.concat(fraction, F.lit("000000")), 1, 6)).cast("decimal(8,6)")
+    # Build the wall-clock time in UTC (a literal zone, resolved once), then
+    # shift by the written offset: local = UTC + offset.
+    wall = F.try_make_timestamp(
+        F.substring(t, 1, 4).cast("int"),
+        F.substring(t, 6, 2).cast("int"),
+        F.substring(t, 9, 2).cast("int"),
+        hours,
+        minutes,
+        seconds,
+        F.lit("UTC"),
     )
+    made = F.timestamp_micros(F.unix_micros(wall) - offset_minutes.cast("long") * 60_000_000)
     return F.when(t.rlike(LENIENT_TIMESTAMP_RE), made)
 
 

@@ -44,6 +44,14 @@ def test_strict_timestamp(spark, text, expected):
         ("not-a-time", None),
         ("2025-02-29T00:00:00Z", None),
         ("\t2025-01-05T06:03:06Z", None),
+        ("2025-01-05+07:00", dt.datetime(2025, 1, 4, 17, 0)),
+        ("2025-01-05Z", dt.datetime(2025, 1, 5)),
+        ("2025-01-05T06:03Z", dt.datetime(2025, 1, 5, 6, 3)),
+        ("2025-01-05 06:03-02:30", dt.datetime(2025, 1, 5, 8, 33)),
+        ("2025-01-05T06:03:06.1+07:00", dt.datetime(2025, 1, 4, 23, 3, 6, 100000)),
+        ("2025-01-05T06:03:06.1234567Z", dt.datetime(2025, 1, 5, 6, 3, 6, 123456)),
+        ("2025-01-05T06:03:06+19:00", None),
+        ("2025-01-05T6:03:06Z", None),
     ],
 )
 def test_lenient_timestamp(spark, text, expected):
