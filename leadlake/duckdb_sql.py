@@ -464,7 +464,39 @@ SELECT CASE WHEN campaign IS NULL THEN '\\N' WHEN campaign = '' THEN '""'
 FROM ({DIM_CAMPAIGN})
 """
 
+LEAD_FUNNEL_BY_CAMPAIGN = f"""
+WITH m AS (SELECT lead_id, count(*) AS n FROM ({NORMALIZE_MESSAGES}) WHERE lead_id IS NOT NULL GROUP BY lead_id),
+b AS (SELECT lead_id, count(*) AS n, sum(revenue) AS revenue FROM ({NORMALIZE_APPOINTMENTS})
+      WHERE lead_id IS NOT NULL GROUP BY lead_id)
+SELECT l.campaign, count(*) AS leads, count(m.n) AS messaged_leads, count(b.n) AS booked_leads,
+       sum(b.revenue) AS booking_revenue
+FROM ({NORMALIZE_LEADS}) l LEFT JOIN m ON m.lead_id = l.lead_id LEFT JOIN b ON b.lead_id = l.lead_id
+GROUP BY l.campaign
+"""
+ORPHAN_ACTIVITY_BY_DAY = f"""
+WITH known AS (SELECT DISTINCT lead_id FROM ({NORMALIZE_LEADS}) WHERE lead_id IS NOT NULL),
+m AS (SELECT 'messages' AS feed, lead_id, CAST(msg_ts AS DATE) AS dt FROM ({NORMALIZE_MESSAGES})),
+b AS (SELECT 'appointments' AS feed, lead_id, CAST(booked_ts AS DATE) AS dt FROM ({NORMALIZE_APPOINTMENTS})),
+a AS (SELECT * FROM m UNION ALL SELECT * FROM b)
+SELECT feed, dt, count(*) AS orphan_rows, count(DISTINCT lead_id) AS orphan_leads
+FROM a WHERE lead_id IS NULL OR lead_id NOT IN (SELECT lead_id FROM known)
+GROUP BY feed, dt
+"""
+COST_PER_LEAD_BY_MONTH = f"""
+WITH l AS (SELECT campaign, date_trunc('month', CAST(created_at AS DATE)) AS month, count(*) AS leads
+           FROM ({NORMALIZE_LEADS}) WHERE campaign IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT campaign, date_trunc('month', dt) AS month, sum(spend) AS spend
+      FROM ({NORMALIZE_ADS_SPEND}) WHERE campaign IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(l.campaign, s.campaign) AS campaign, CAST(coalesce(l.month, s.month) AS DATE) AS month,
+       coalesce(s.spend, 0.0) AS spend, coalesce(l.leads, 0) AS leads,
+       CASE WHEN coalesce(l.leads, 0) > 0 THEN coalesce(s.spend, 0.0) / l.leads END AS cost_per_lead
+FROM l FULL OUTER JOIN s ON l.campaign = s.campaign AND l.month = s.month
+"""
+
 SQL_BY_JOB: dict[str, str] = {
+    "lead_funnel_by_campaign": LEAD_FUNNEL_BY_CAMPAIGN,
+    "orphan_activity_by_day": ORPHAN_ACTIVITY_BY_DAY,
+    "cost_per_lead_by_month": COST_PER_LEAD_BY_MONTH,
     "strict_scan_leads": STRICT_LEADS,
     "strict_scan_messages": STRICT_MESSAGES,
     "strict_scan_appointments": STRICT_APPOINTMENTS,

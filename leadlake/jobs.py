@@ -33,7 +33,7 @@ from leadlake.operators.sink import (
 )
 from leadlake.plans import consumption as cons
 from leadlake.plans import curated as cur
-from leadlake.plans import loads, quality, replay, report
+from leadlake.plans import funnel, loads, quality, replay, report
 from leadlake.plans.routes import clean_rows, clean_rows_with_calendar, typed_rows
 from leadlake.plans.warehouse import (
     Warehouse,
@@ -528,3 +528,25 @@ def campaign_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns with cleaned leads but no spend, or spend but no leads."""
     cells = _cells(spark, tables_dir)
     return report.campaign_coverage(clean_rows(cells["leads"], LEADS), clean_rows(cells["ads_spend"], ADS_SPEND))
+
+
+def _clean(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: clean_rows(read_cells(spark, tables_dir, feed), feed) for name, feed in FEEDS.items()}
+
+
+def lead_funnel_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, messaged leads, booked leads and booking revenue per lead campaign."""
+    c = _clean(spark, tables_dir)
+    return funnel.lead_funnel_by_campaign(c["leads"], c["messages"], c["appointments"])
+
+
+def orphan_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned messages and bookings of leads that do not exist, per day."""
+    c = _clean(spark, tables_dir)
+    return funnel.orphan_activity_by_day(c["leads"], c["messages"], c["appointments"])
+
+
+def cost_per_lead_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned spend, leads and spend per lead per campaign and month."""
+    c = _clean(spark, tables_dir)
+    return funnel.cost_per_lead_by_month(c["leads"], c["ads_spend"])

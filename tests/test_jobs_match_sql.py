@@ -66,6 +66,9 @@ JOB_FUNCTIONS = {
     "source_typed_ads_spend": jobs.source_typed_ads_spend,
     "duplicate_key_report": jobs.duplicate_key_report,
     "overwrite_table_by_position": jobs.overwrite_table_by_position,
+    "lead_funnel_by_campaign": jobs.lead_funnel_by_campaign,
+    "orphan_activity_by_day": jobs.orphan_activity_by_day,
+    "cost_per_lead_by_month": jobs.cost_per_lead_by_month,
 }
 
 
