@@ -32,13 +32,19 @@ def _rows(obs: Observation) -> int:
     return int(metrics.get("rows") or 0)
 
 
-def _partitioned_writer(df: DataFrame, parts: Sequence[str]):
-    # The rebalance hint lets adaptive execution cut large days into several
-    # tasks and merge small ones, so a busy day is not written by one task and
-    # a quiet one does not become hundreds of tiny files.
+def _observed_writer(df: DataFrame, parts: Sequence[str]):
+    """A Parquet writer for ``df`` and the observation that counts what it writes.
+
+    The rebalance hint lets adaptive execution cut large days into several
+    tasks and merge small ones, so a busy day is not written by one task and a
+    quiet one does not become hundreds of tiny files. The count is observed
+    after that shuffle, in the stage that writes: its tasks' updates are
+    applied once even when an earlier stage is re-run after a lost executor.
+    """
     balanced = df.hint("rebalance", *parts) if parts else df
-    writer = balanced.write.format("parquet")
-    return writer.partitionBy(*parts) if parts else writer
+    observed, obs = _observed(balanced)
+    writer = observed.write.format("parquet")
+    return (writer.partitionBy(*parts) if parts else writer), obs
 
 
 def overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
@@ -47,10 +53,8 @@ def overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
     Uses dynamic partition overwrite as a write option, so the session default
     (static, which would wipe the whole folder) does not matter.
     """
-    observed, obs = _observed(df)
-    _partitioned_writer(observed, parts).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).save(path)
+    writer, obs = _observed_writer(df, parts)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     return _rows(obs)
 
 
@@ -60,8 +64,8 @@ def append_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
     Existing files are never touched, so an empty batch leaves the folder's data
     as it was.
     """
-    observed, obs = _observed(df)
-    _partitioned_writer(observed, parts).mode("append").save(path)
+    writer, obs = _observed_writer(df, parts)
+    writer.mode("append").save(path)
     return _rows(obs)
 
 
@@ -82,8 +86,8 @@ def rebuild_table(
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    observed, obs = _observed(df)
-    _partitioned_writer(observed, partition_by).mode("overwrite").option("path", location).saveAsTable(table)
+    writer, obs = _observed_writer(df, partition_by)
+    writer.mode("overwrite").option("path", location).saveAsTable(table)
     return _rows(obs)
 
 

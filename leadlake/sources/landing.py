@@ -26,11 +26,14 @@ def _src_file(feed: Feed) -> F.Column:
     return F.concat(F.lit(f"{feed.name}/"), F.col("_metadata.file_name"))
 
 
-def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
     """Quote-aware all-text read of a feed folder, plus ``src_file``.
 
-    Quoted cells may hold commas, doubled quotes and line breaks. An empty
-    field reads as NULL. Malformed lines are kept (PERMISSIVE).
+    Quoted cells may hold commas, doubled quotes and, with ``line_breaks``,
+    line breaks. An empty field reads as NULL. Malformed lines are kept
+    (PERMISSIVE). A reader that honours quoted line breaks cannot cut a file
+    into splits, so each file is one task; feeds known to hold no line breaks
+    in cells can pass ``line_breaks=False`` to split large files across tasks.
     """
     df = (
         spark.read.schema(feed.ddl(text=True))
@@ -38,7 +41,7 @@ def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed) -> Da
         .option("mode", "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .csv(f"{landing_root.rstrip('/')}/{feed.name}")
