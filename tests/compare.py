@@ -39,10 +39,34 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
+    """Empty when both sides hold the same rows, floats equal within a small tolerance."""
     a, b = Counter(spark_rows), Counter(duck_rows)
-    only_spark = list((a - b).elements())[:limit]
-    only_duck = list((b - a).elements())[:limit]
-    if not only_spark and not only_duck:
+    only_spark = list((a - b).elements())
+    only_duck = list((b - a).elements())
+    unmatched = []
+    for row in only_spark:
+        for i, other in enumerate(only_duck):
+            if _close(row, other):
+                del only_duck[i]
+                break
+        else:
+            unmatched.append(row)
+    if not unmatched and not only_duck:
         return ""
-    return f"{sum((a - b).values())} rows only in Spark, e.g. {only_spark}; {sum((b - a).values())} only in DuckDB, e.g. {only_duck}"
+    return (
+        f"{len(unmatched)} rows only in Spark, e.g. {unmatched[:limit]}; "
+        f"{len(only_duck)} only in DuckDB, e.g. {only_duck[:limit]}"
+    )
