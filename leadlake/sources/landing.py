@@ -74,7 +74,21 @@ def read_cells(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     Such a table holds the output of ``read_landing_cells`` (``src_file`` plus
     the feed's text columns), so every transform accepts either.
     """
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet")
+    return widen(spark.read.parquet(f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet"))
+
+
+def widen(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A table written as a few large row groups scans in a few tasks, and all
+    the parsing and map-side aggregation after it would run there too. Such
+    an input is redistributed round-robin to the default parallelism; an input
+    that already has enough splits (any large table) is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
