@@ -54,3 +54,8 @@ def fact_daily_spend(f_ad_spend: DataFrame) -> DataFrame:
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Each distinct value of one column, exact text; NULL appears once if present."""
     return df.select(column).distinct()
+
+
+def row_count(df: DataFrame) -> int:
+    """Number of rows, computed by one global aggregate (partial counts per task)."""
+    return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])

@@ -56,6 +56,14 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return best.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
 
 
+def dedup_by_composite_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per combination of ``keys`` (e.g. campaign and day); amounts are not added.
+
+    NULL in any key column acts as one value. Same rule and plan as ``dedup_by_key``.
+    """
+    return dedup_by_key(df, keys, order)
+
+
 def drop_null_event_time(df: DataFrame, event: str) -> DataFrame:
     """Remove rows whose event time is NULL, so no row lands in the NULL partition."""
     return df.filter(F.col(event).isNotNull())

@@ -66,6 +66,16 @@ def strict_scan(cells: DataFrame, feed: Feed, *, keep: tuple[str, ...] = ()) ->
     return cells.filter(well_formed).select(*[F.col(k) for k in keep], *values)
 
 
+def lenient_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert text columns to ``timestamp``, ``date`` or ``double``; NULL where the text is not one.
+
+    Uses the typed route's readers (several time layouts and offsets, dates at
+    the start of the text, signed decimals with exponent) and never fails on
+    bad text.
+    """
+    return df.withColumns({c: _LENIENT[t](blank_to_null(F.col(c))) for c, t in types.items()})
+
+
 def typed_scan(cells: DataFrame, feed: Feed) -> DataFrame:
     """Every landed row, text as stored ('' is NULL), typed columns parsed leniently.
 

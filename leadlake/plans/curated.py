@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.timeparts import midnight_utc
 from leadlake.operators.aggregate import distinct_values
 from leadlake.operators.filters import filter_non_empty, filter_positive
+from leadlake.operators.project import project_rename
 
 D_CAMPAIGN_DDL = "campaign string"
 F_INTERACTIONS_DDL = (
@@ -49,13 +50,16 @@ def f_bookings(typed_appointments: DataFrame) -> DataFrame:
 
 def f_messages(typed_messages: DataFrame) -> DataFrame:
     """Typed message rows with the id, time and date renamed."""
-    return typed_messages.select(
-        F.col("msg_id").alias("message_id"),
-        "lead_id",
-        "channel",
-        F.col("msg_ts").alias("message_ts"),
-        "from_side",
-        F.col("event_date").alias("message_date"),
+    return project_rename(
+        typed_messages,
+        {
+            "msg_id": "message_id",
+            "lead_id": "lead_id",
+            "channel": "channel",
+            "msg_ts": "message_ts",
+            "from_side": "from_side",
+            "event_date": "message_date",
+        },
     )
 
 

@@ -129,6 +129,13 @@ def load_feeds(
     return done
 
 
+def load_all(spark: SparkSession, cells_by_feed: Mapping[str, DataFrame], source_root: str, mode: str) -> DataFrame:
+    """Load all four feeds in ``full`` or ``incremental`` mode; ``(feed, rows)`` per feed plus the total."""
+    done = load_feeds(spark, cells_by_feed, source_root, mode)
+    rows = done + [("total", sum(n for _, n in done))]
+    return spark.createDataFrame(rows, "feed string, rows bigint")
+
+
 def register_source_tables(spark: SparkSession, source_root: str, database: str = SOURCE_DATABASE) -> list[str]:
     """Expose each clean feed folder as ``<database>.<feed>_src`` and discover its days."""
     ensure_database(spark, database)
@@ -148,6 +155,7 @@ __all__ = [
     "full_load",
     "high_watermark",
     "incremental_load",
+    "load_all",
     "load_feeds",
     "read_source",
     "register_source_tables",

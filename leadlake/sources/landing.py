@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.feeds import Feed
+from leadlake.operators.scan import strict_scan
 
 
 def _src_file(feed: Feed) -> F.Column:
@@ -111,3 +112,22 @@ def landed_from(cells: DataFrame, landing_files: DataFrame, cutoff) -> DataFrame
     """The cells of the files that landed at or after ``cutoff``."""
     seen = landing_files.filter(F.col("landed_at") >= F.lit(cutoff)).select("src_file")
     return cells.join(seen, "src_file", "left_semi")
+
+
+def csv_quoted_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+    """Quote-aware all-text landing table of a feed; every data line kept."""
+    return read_landing_cells(spark, landing_root, feed)
+
+
+def csv_delimited_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+    """Landing lines of a feed split on every comma, quotes kept as text."""
+    return read_landing_fields(spark, landing_root, feed)
+
+
+def csv_strict_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+    """Landing files read with the declared schema; malformed rows dropped whole.
+
+    The files are read as text cells and typed by ``strict_scan``, so the rows
+    kept never depend on which columns a later step selects.
+    """
+    return strict_scan(read_landing_cells(spark, landing_root, feed), feed, keep=("src_file",))

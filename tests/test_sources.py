@@ -43,6 +43,15 @@ def test_quote_aware_cells_skip_one_header_per_file(spark, landing):
     assert rows["B3"]["lead_id"] == " L2 " and rows["B3"]["booked_ts"] is None
 
 
+def test_strict_file_scan_drops_malformed_rows(spark, landing):
+    from leadlake.sources.landing import csv_strict_scan
+
+    rows = {r["booking_id"]: r for r in csv_strict_scan(spark, landing, APPOINTMENTS).collect()}
+    assert set(rows) == {"B1", "B2"}
+    assert rows["B1"]["revenue"] == 100.5 and rows["B2"]["revenue"] is None
+    assert csv_strict_scan(spark, landing, APPOINTMENTS).select("status").count() == 2
+
+
 def test_comma_split_fields_shift_on_quoted_commas(spark, landing):
     rows = {r["booking_id"]: r for r in read_landing_fields(spark, landing, APPOINTMENTS).collect()}
     assert rows["B1"]["service"] == '"cut' and rows["B1"]["revenue"] == ' colour"'
