@@ -27,7 +27,9 @@ def _src_file(feed: Feed) -> F.Column:
     return F.concat(F.lit(f"{feed.name}/"), F.col("_metadata.file_name"))
 
 
-def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed, *, line_breaks: bool = True) -> DataFrame:
+def read_landing_cells(
+    spark: SparkSession, landing_root: str, feed: Feed, *, line_breaks: bool = True, with_source: bool = True
+) -> DataFrame:
     """Quote-aware all-text read of a feed folder, plus ``src_file``.
 
     Quoted cells may hold commas, doubled quotes and, with ``line_breaks``,
@@ -35,6 +37,8 @@ def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed, *, li
     (PERMISSIVE). A reader that honours quoted line breaks cannot cut a file
     into splits, so each file is one task; feeds known to hold no line breaks
     in cells can pass ``line_breaks=False`` to split large files across tasks.
+    ``with_source=False`` leaves out ``src_file`` (and the file metadata read
+    for it).
     """
     df = (
         spark.read.schema(feed.ddl(text=True))
@@ -47,10 +51,10 @@ def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed, *, li
         .option("pathGlobFilter", "*.csv")
         .csv(f"{landing_root.rstrip('/')}/{feed.name}")
     )
-    return df.select(_src_file(feed).alias("src_file"), *feed.columns)
+    return df.select(_src_file(feed).alias("src_file"), *feed.columns) if with_source else df
 
 
-def read_landing_fields(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+def read_landing_fields(spark: SparkSession, landing_root: str, feed: Feed, *, with_source: bool = True) -> DataFrame:
     """Split each data line of a feed folder on every comma, quotes kept as text.
 
     Field i fills column i; missing fields are NULL, extra fields are dropped,
@@ -66,7 +70,7 @@ def read_landing_fields(spark: SparkSession, landing_root: str, feed: Feed) -> D
         .option("pathGlobFilter", "*.csv")
         .csv(f"{landing_root.rstrip('/')}/{feed.name}")
     )
-    return df.select(_src_file(feed).alias("src_file"), *feed.columns)
+    return df.select(_src_file(feed).alias("src_file"), *feed.columns) if with_source else df
 
 
 def read_cells(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
