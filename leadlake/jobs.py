@@ -373,10 +373,12 @@ def _first_run_cells(spark: SparkSession, tables_dir: str, cutoff) -> dict[str,
     return {name: landed_before(df, log, cutoff) for name, df in _cells(spark, tables_dir).items()}
 
 
-def _two_incremental_runs(spark: SparkSession, tables_dir: str, cutoff, root: str) -> list[tuple[str, int, int]]:
+def _two_incremental_runs(
+    spark: SparkSession, tables_dir: str, cutoff, root: str, feeds: list[str] | None = None
+) -> list[tuple[str, int, int]]:
     out = []
     for run, cells in ((1, _first_run_cells(spark, tables_dir, cutoff)), (2, _cells(spark, tables_dir))):
-        out += [(feed, run, rows) for feed, rows in loads.load_feeds(spark, cells, root, "incremental")]
+        out += [(feed, run, rows) for feed, rows in loads.load_feeds(spark, cells, root, "incremental", feeds)]
     return out
 
 
@@ -519,8 +521,9 @@ def daily_summary_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_summary_incremental(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
     """The clean report over what two incremental runs leave in the source layer."""
     root = new_run_folder(spark, "source")
-    _two_incremental_runs(spark, tables_dir, cutoff, root)
-    stored = {name: loads.read_source(spark, root, feed) for name, feed in FEEDS.items()}
+    used = ["leads", "messages", "ads_spend"]
+    _two_incremental_runs(spark, tables_dir, cutoff, root, used)
+    stored = {name: loads.read_source(spark, root, FEEDS[name]) for name in used}
     return report.daily_summary_from_clean(stored["ads_spend"], stored["leads"], stored["messages"])
 
 
