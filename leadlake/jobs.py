@@ -25,7 +25,6 @@ from leadlake.operators.scan import strict_scan
 from leadlake.operators.sink import (
     append_partitions,
     create_table,
-    ensure_database,
     export_delimited,
     overwrite_partitions,
     overwrite_table,
@@ -208,7 +207,7 @@ def source_typed_ads_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_curated(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     wh = _warehouse(spark, f"curated-{name}")
-    ensure_database(spark, wh.curated)
+    wh.ensure(spark, wh.curated)
     frame = curated_frames(_typed(spark, tables_dir))[name]
     table = wh.name(wh.curated, name)
     if name == "d_campaign":
@@ -246,7 +245,7 @@ def _consumption(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def _stored_consumption(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     wh = _warehouse(spark, f"consumption-{name}")
-    ensure_database(spark, wh.consumption)
+    wh.ensure(spark, wh.consumption)
     frame = _consumption(spark, tables_dir)[name]
     table = wh.name(wh.consumption, name)
     if name == "dim_campaign":
@@ -332,7 +331,7 @@ def kpi_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_table_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The booking fact built twice into the curated database; the rows stored once."""
     wh = _warehouse(spark, "rebuild")
-    ensure_database(spark, wh.curated)
+    wh.ensure(spark, wh.curated)
     table = wh.name(wh.curated, "f_bookings")
     frame = cur.f_bookings(_typed(spark, tables_dir)["appointments"])
     for _ in range(2):
@@ -347,7 +346,7 @@ def overwrite_table_by_position(spark: SparkSession, tables_dir: str, cutoff=FIR
     before ``cutoff``; the new one, over all files, replaces every row.
     """
     wh = _warehouse(spark, "dimension")
-    ensure_database(spark, wh.consumption)
+    wh.ensure(spark, wh.consumption)
     table = wh.name(wh.consumption, "dim_campaign")
     create_table(spark, table, cons.DIM_CAMPAIGN_DDL, wh.location(wh.consumption, "dim_campaign"))
     earlier = _first_run_cells(spark, tables_dir, cutoff)["leads"]

@@ -138,7 +138,7 @@ def load_all(spark: SparkSession, cells_by_feed: Mapping[str, DataFrame], source
 
 def register_source_tables(spark: SparkSession, source_root: str, database: str = SOURCE_DATABASE) -> list[str]:
     """Expose each clean feed folder as ``<database>.<feed>_src`` and discover its days."""
-    ensure_database(spark, database)
+    ensure_database(spark, database, f"{source_root.rstrip('/')}/_database")
     names = []
     for feed in FEEDS.values():
         table = f"`{database}`.`{feed.source_table}`"

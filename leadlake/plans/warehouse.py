@@ -54,6 +54,10 @@ class Warehouse:
     def layers(self) -> tuple[str, ...]:
         return (self.source, self.curated, self.consumption)
 
+    def ensure(self, spark: SparkSession, database: str) -> None:
+        """Create a layer's database if missing, located under the warehouse root."""
+        ensure_database(spark, database, f"{self.root.rstrip('/')}/{database}")
+
 
 def _counts(spark: SparkSession, tables: list[tuple[str, str]], extra=None) -> DataFrame:
     """One row per ``(label, table)`` with its row count, read back through the catalog."""
@@ -77,7 +81,7 @@ def build_source_typed(spark: SparkSession, wh: Warehouse, cells_by_feed: Mappin
     Returns per table the stored rows and the rows stored with a NULL date
     (they sit in the NULL partition and read back with NULL ``y, m, d``).
     """
-    ensure_database(spark, wh.source)
+    wh.ensure(spark, wh.source)
     tables = []
     for name, feed in FEEDS.items():
         table = wh.name(wh.source, feed.typed_table)
@@ -133,7 +137,7 @@ def curated_frames(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def build_curated_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Rebuild the five curated tables from the stored typed source tables."""
-    ensure_database(spark, wh.curated)
+    wh.ensure(spark, wh.curated)
     frames = curated_frames(typed_tables(spark, wh))
     tables = []
     for name in CURATED_TABLES:
@@ -163,7 +167,7 @@ def consumption_frames(curated: Mapping[str, DataFrame]) -> dict[str, DataFrame]
 
 def build_consumption_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Replace the dimension and the three KPI tables from the stored curated tables."""
-    ensure_database(spark, wh.consumption)
+    wh.ensure(spark, wh.consumption)
     frames = consumption_frames(curated_tables(spark, wh))
     tables = []
     for name in CONSUMPTION_TABLES:
