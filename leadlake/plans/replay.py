@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from leadlake.feeds import Feed
 from leadlake.operators.clean import fill_defaults, lowercase_columns, trim_blank_to_null
 from leadlake.operators.filters import event_micros
+from leadlake.operators.ranking import running_max_before, surrogate_key
 from leadlake.operators.scan import strict_scan
 from leadlake.plans.routes import clean_rows
 
@@ -34,11 +35,11 @@ from leadlake.plans.routes import clean_rows
 def arrival_order(landing_files: DataFrame, feed: Feed) -> DataFrame:
     """The feed's files numbered 1..n by arrival (``landed_at``, then name).
 
-    A single window numbers them: the landing log has one row per file, not
-    per landed row.
+    Numbered from sorted ranges in parallel (``surrogate_key``), since the
+    landing log grows with the number of files.
     """
     files = landing_files.filter(F.col("feed") == feed.name).select("src_file", "landed_at")
-    return files.withColumn("arrival", F.row_number().over(Window.orderBy("landed_at", "src_file")))
+    return surrogate_key(files, ["landed_at", "src_file"], "arrival")
 
 
 def _ordered(feed: Feed, columns: list[str]) -> tuple[F.Column, list[str]]:
@@ -78,10 +79,8 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
     # Each key's first timed winner raises the mark from its file onwards.
     first = timed.groupBy(*keys).agg(F.min(F.struct("arrival", "_ev")).alias("f"))
     raised = first.groupBy(F.col("f.arrival").alias("arrival")).agg(F.max("f._ev").alias("raise"))
-    running = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    marks = files.join(raised, "arrival", "left").select(
-        "arrival", F.max("raise").over(running).alias("mark_before")
-    )
+    per_file = files.select("arrival").join(raised, "arrival", "left")
+    marks = running_max_before(per_file, ["arrival"], "raise", "mark_before").select("arrival", "mark_before")
     kept = timed.join(marks, "arrival").filter(F.col("mark_before").isNull() | (F.col("_ev") > F.col("mark_before")))
     return kept.select(*feed.columns)
 

@@ -40,3 +40,22 @@ def test_load_all_reports_a_total(spark):
     feeds["ads_spend"] = cells(spark, ADS_SPEND, SPEND_ROWS)
     got = {r["feed"]: r["rows"] for r in loads.load_all(spark, feeds, root, "full").collect()}
     assert got == {"leads": 0, "messages": 0, "appointments": 0, "ads_spend": 4, "total": 4}
+
+
+def test_running_max_before_and_multi_column_numbering(spark):
+    import random
+
+    from leadlake.operators.ranking import running_max_before, surrogate_key
+
+    rng = random.Random(3)
+    rows = [(i, rng.choice([None, rng.randint(0, 50)])) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(5)
+    got = {r["k"]: r["m"] for r in running_max_before(df, ["k"], "v", "m").collect()}
+    best = None
+    for k, v in rows:
+        assert got[k] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    pairs = spark.createDataFrame([(x % 7, f"n{x:03d}") for x in range(200)], "a long, b string")
+    numbered = sorted((r["a"], r["b"], r["sk"]) for r in surrogate_key(pairs, ["a", "b"]).collect())
+    assert [sk for _, _, sk in numbered] == list(range(1, 201))
