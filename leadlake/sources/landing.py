@@ -79,23 +79,38 @@ def read_cells(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     Such a table holds the output of ``read_landing_cells`` (``src_file`` plus
     the feed's text columns), so every transform accepts either.
     """
-    return widen(spark.read.parquet(f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet"))
+    path = f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet"
+    return widen(spark.read.parquet(path), stored_bytes(spark, path))
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+# Inputs up to this size are cheap to redistribute; larger ones keep their splits.
+WIDEN_LIMIT_BYTES = 1 << 30
+
+
+def widen(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread a small input that arrives in fewer splits than the cluster has cores.
 
     A table written as a few large row groups scans in a few tasks, and all
-    the parsing and map-side aggregation after it would run there too. Such
-    an input is redistributed round-robin to the default parallelism; an input
-    that already has enough splits (any large table) is left alone.
+    the parsing and map-side aggregation after it would run there too. Such an
+    input, if at most ``WIDEN_LIMIT_BYTES`` on disk, is redistributed
+    round-robin to the default parallelism. A large input is never shuffled for
+    this: it already arrives in many splits, and moving it would cost more than
+    the parallelism gained.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if size_bytes > WIDEN_LIMIT_BYTES or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder, from the file system's content summary."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing log: one row per file with its feed and arrival time."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/landing_files.parquet")
