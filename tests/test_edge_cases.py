@@ -108,3 +108,20 @@ def test_normalize_is_idempotent(spark):
     ).withColumn("src_file", F.lit("again.csv"))
     twice = clean_rows(as_text, LEADS)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_report_does_not_depend_on_session_zone(spark, data_dir):
+    from leadlake import jobs
+
+    tables = f"{data_dir}/sf0.001"
+    in_utc = jobs.daily_summary_clean(spark, tables).collect()
+    typed_utc = jobs.source_typed_leads(spark, tables).selectExpr("unix_micros(created_at)", "event_date").collect()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = jobs.daily_summary_clean(spark, tables).collect()
+        typed_elsewhere = jobs.source_typed_leads(spark, tables).selectExpr("unix_micros(created_at)", "event_date").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
+    assert sorted(map(tuple, typed_utc), key=repr) == sorted(map(tuple, typed_elsewhere), key=repr)
