@@ -190,18 +190,22 @@ def distinct_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_typed_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed lead row with lenient times and calendar columns (typed route)."""
     return typed_rows(read_cells(spark, tables_dir, LEADS), LEADS)
 
 
 def source_typed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message row with lenient times and calendar columns (typed route)."""
     return typed_rows(read_cells(spark, tables_dir, MESSAGES), MESSAGES)
 
 
 def source_typed_appointments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed appointment row with lenient times, revenue and calendar columns."""
     return typed_rows(read_cells(spark, tables_dir, APPOINTMENTS), APPOINTMENTS)
 
 
 def source_typed_ads_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed spend row with lenient day, amount and calendar columns."""
     return typed_rows(read_cells(spark, tables_dir, ADS_SPEND), ADS_SPEND)
 
 
@@ -224,18 +228,22 @@ def d_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def f_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated lead fact, stored and read back."""
     return _stored_curated(spark, tables_dir, "f_interactions")
 
 
 def f_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated booking fact, stored and read back."""
     return _stored_curated(spark, tables_dir, "f_bookings")
 
 
 def f_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated message fact with renamed columns, stored and read back."""
     return _stored_curated(spark, tables_dir, "f_messages")
 
 
 def f_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated six-column spend fact of positive amounts, stored and read back."""
     return _stored_curated(spark, tables_dir, "f_ad_spend")
 
 
@@ -262,14 +270,17 @@ def dim_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_daily_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and revenue per booking date, stored and read back."""
     return _stored_consumption(spark, tables_dir, "fact_daily_bookings")
 
 
 def fact_channel_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per day, channel and sender, stored and read back."""
     return _stored_consumption(spark, tables_dir, "fact_channel_messages")
 
 
 def fact_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive spend per day and campaign, stored and read back."""
     return _stored_consumption(spark, tables_dir, "fact_daily_spend")
 
 
