@@ -29,6 +29,7 @@ class Feed:
     source_table: str = ""
 
     def kind(self, column: str) -> str:
+        """``string``, ``timestamp``, ``date`` or ``double``."""
         return self.types.get(column, "string")
 
     @property
@@ -101,6 +102,7 @@ CALENDAR_COLUMNS = ("event_date", "y", "m", "d")
 
 
 def feed(name: str) -> Feed:
+    """The spec of a feed by name; unknown names are rejected."""
     try:
         return FEEDS[name]
     except KeyError:

@@ -32,6 +32,7 @@ def source_ddl(feed: Feed) -> str:
 
 
 def feed_folder(source_root: str, feed: Feed) -> str:
+    """The clean source folder of a feed below the source root."""
     return f"{source_root.rstrip('/')}/{feed.name}"
 
 

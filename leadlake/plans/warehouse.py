@@ -152,6 +152,7 @@ def build_curated_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def curated_tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
+    """The stored curated tables by name."""
     return {name: spark.table(wh.name(wh.curated, name)) for name in CURATED_TABLES}
 
 

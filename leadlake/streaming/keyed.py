@@ -45,6 +45,7 @@ class KeyedTable:
     buckets: int = DEFAULT_BUCKETS
 
     def part(self) -> Column:
+        """The partition a row belongs to: its day for date-keyed feeds, else a key hash bucket."""
         if self.feed.kind(self.feed.event) == "date":
             return F.coalesce(F.unix_date(F.col(self.feed.event)), F.lit(-1))
         keys = [F.coalesce(F.col(k), F.lit("\u0000null")) for k in self.feed.key]
