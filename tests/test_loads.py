@@ -74,3 +74,22 @@ def test_mark_missing_target_is_none_and_empty_target_is_none(spark, root):
 def test_unknown_mode_is_rejected(spark, root):
     with pytest.raises(ValueError):
         loads.load_feeds(spark, {}, root, "FullLoadNow")
+
+
+def test_unreadable_target_fails_instead_of_meaning_no_mark(spark, root):
+    loads.full_load(cells(spark, LEADS, LEADS_ROWS), LEADS, root)
+    folder = loads.feed_folder(root, LEADS).split(":", 1)[-1]
+    day = f"{folder}/y=2024/m=1/d=2"
+    # A made-up damaged file in the newest day partition.
+    with open(f"{day}/part-99999-damaged.parquet", "wb") as fh:
+        fh.write(b"this is not parquet")
+    with pytest.raises(Exception):
+        loads.high_watermark(spark, root, LEADS)
+
+
+def test_repeated_full_load_stores_the_same_rows(spark, root):
+    batch = cells(spark, LEADS, LEADS_ROWS)
+    first = loads.full_load(batch, LEADS, root)
+    stored_once = sorted(map(tuple, _stored(spark, root, LEADS)), key=repr)
+    assert loads.full_load(batch, LEADS, root) == first
+    assert sorted(map(tuple, _stored(spark, root, LEADS)), key=repr) == stored_once
