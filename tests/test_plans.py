@@ -28,3 +28,15 @@ def test_day_filter_prunes_partitions(spark, data_dir):
     stored = loads.read_source(spark, root, LEADS).where("y = 2025 AND m = 1 AND d = 5")
     plan = _plan(stored)
     assert "PartitionFilters" in plan and "isnotnull(d" in plan
+
+
+def test_dedup_aggregates_partially_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.normalize_messages(spark, f"{data_dir}/sf0.001"))
+    assert "partial_min(" in plan
+    assert "Window" not in plan
+
+
+def test_report_broadcasts_the_per_day_messages(spark, data_dir):
+    plan = _plan(jobs.daily_summary_clean(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastExchange" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
