@@ -92,9 +92,9 @@ def late_rows_skipped(
     for name, feed in FEEDS.items():
         everything = clean_rows(all_cells[name], feed)
         first = clean_rows(first_run_cells[name], feed)
-        mark = first.agg(F.max(event_micros(first, feed.event)).alias("mark"))
+        mark = first.agg(F.max(event_micros(first, feed.event)).alias("mark")).first()["mark"]
         fresh = everything.subtract(first)
-        late = fresh.join(F.broadcast(mark), event_micros(fresh, feed.event) <= F.col("mark"), "inner")
+        late = fresh.filter(event_micros(fresh, feed.event) <= F.lit(mark).cast("long"))
         day = F.col(feed.event) if feed.kind(feed.event) == "date" else utc_date(F.col(feed.event))
         parts.append(
             late.groupBy(day.alias("event_date")).agg(F.count(F.lit(1)).alias("rows")).select(
