@@ -71,17 +71,21 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def _word_starts(inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(inside)]
+    first[heads] = inside[heads]
+    return np.flatnonzero(first)
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice in text order, and each row's bounds among them."""
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     values = words[raw]
     inside = values != 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(raw)]
-    first[heads] = inside[heads]
-    starts = np.flatnonzero(first)
+    starts = _word_starts(inside, offsets)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
@@ -101,3 +105,23 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         total += hashes[i : i + n] * np.uint64(factor)
         factor = factor * _STEP % (1 << 64)
     return mixed(total)
+
+
+def prefix_hashes(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray, lengths: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length, hashes of the words cut to so many bytes at most; and each row's bounds among the words.
+
+    A word that is not longer than a length has one hash of its own for all such lengths.
+    """
+    hashes, bounds = word_hashes(raw, offsets, words)
+    if not len(hashes):
+        return [hashes] * len(lengths), bounds
+    values = words[raw]
+    inside = values != 0
+    starts = _word_starts(inside, offsets)
+    ends = _word_starts(inside[::-1], len(raw) - offsets[::-1])[::-1]
+    ends = len(raw) - ends
+    up, down = _power_tables(len(raw))
+    values *= up[: len(raw)]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    cut = [np.minimum(starts + length, ends) for length in lengths]
+    return [np.where(c < ends, mixed((total[c] - total[starts]) * down[starts] + np.uint64(1)), hashes) for c in cut], bounds
