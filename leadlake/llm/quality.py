@@ -69,7 +69,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text") -
     """
     usable = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     chosen = F.broadcast(sampled(usable, "doc_id", TRAINING_DOCUMENTS))
-    training = docs.join(chosen, "doc_id").select("label", F.col(text_column).cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col(text_column).cast("string").alias("text"))
+    training = texts.join(chosen, "doc_id").select("label", "text")
     rows = training.mapInArrow(_labelled, "label int, features array<double>").toArrow()
     if not len(rows):
         return np.zeros(FEATURES + 1)
