@@ -3,7 +3,8 @@
 Strict parsers decide whether a CSV row is malformed on the clean route: a
 cell must be empty or match the declared format exactly. Lenient parsers
 implement the typed and raw routes, where bad text turns into NULL and never
-fails the job. All patterns are Java regular expressions evaluated by Spark.
+fails the job. All patterns are Java regular expressions evaluated by Spark; they
+end in ``\\z``, as ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -12,21 +13,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ssZ, the only timestamp form the clean route accepts.
-STRICT_TIMESTAMP_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+STRICT_TIMESTAMP_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 # yyyy-MM-dd, the only date form the clean route accepts.
-STRICT_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
+STRICT_DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
 # Plain decimal: optional minus, digits, optional fraction, optional exponent.
-STRICT_DECIMAL_RE = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+STRICT_DECIMAL_RE = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # Lenient decimal: as above with an optional plus or minus sign.
-LENIENT_DECIMAL_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+LENIENT_DECIMAL_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 # Lenient timestamp: date, optional T/space + HH:mm[:ss[.fraction]], optional Z or +-HH:mm.
 LENIENT_TIMESTAMP_RE = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?)?"
-    r"(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?$"
+    r"(Z|[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00)?\z"
 )
 # A real date at the start of the text, followed by nothing, T or a space.
-LEADING_DATE_RE = r"^(\d{4})-(\d{2})-(\d{2})(?:$|[T ])"
+LEADING_DATE_RE = r"^(\d{4})-(\d{2})-(\d{2})(?:\z|[T ])"
 
 
 def is_empty(c: Column) -> Column:
@@ -72,22 +73,22 @@ def lenient_timestamp(c: Column) -> Column:
     offset_minutes = F.when(
         zoned,
         F.when(F.substring(t, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int")),
+        * (F.substring(t, -5, 2).try_cast("int") * 60 + F.substring(t, -2, 2).try_cast("int")),
     ).otherwise(F.lit(0))
     body_len = n - F.when(t.endswith("Z"), F.lit(1)).when(zoned, F.lit(6)).otherwise(F.lit(0))
     body = F.substring(t, F.lit(1), body_len)
     timed = body_len >= 16
-    hours = F.when(timed, F.substring(body, 12, 2)).otherwise(F.lit("0")).cast("int")
-    minutes = F.when(timed, F.substring(body, 15, 2)).otherwise(F.lit("0")).cast("int")
+    hours = F.when(timed, F.substring(body, 12, 2)).otherwise(F.lit("0")).try_cast("int")
+    minutes = F.when(timed, F.substring(body, 15, 2)).otherwise(F.lit("0")).try_cast("int")
     whole = F.when(body_len >= 19, F.substring(body, 18, 2)).otherwise(F.lit("00"))
     fraction = F.when(body_len >= 21, F.substring(body, F.lit(21), body_len - 20)).otherwise(F.lit(""))
-    seconds = F.concat(whole, F.lit("."), F.substring(F.concat(fraction, F.lit("000000")), 1, 6)).cast("decimal(8,6)")
+    seconds = F.concat(whole, F.lit("."), F.substring(F.concat(fraction, F.lit("000000")), 1, 6)).try_cast("decimal(8,6)")
     # Build the wall-clock time in UTC (a literal zone, resolved once), then
     # shift by the written offset: local = UTC + offset.
     wall = F.try_make_timestamp(
-        F.substring(t, 1, 4).cast("int"),
-        F.substring(t, 6, 2).cast("int"),
-        F.substring(t, 9, 2).cast("int"),
+        F.substring(t, 1, 4).try_cast("int"),
+        F.substring(t, 6, 2).try_cast("int"),
+        F.substring(t, 9, 2).try_cast("int"),
         hours,
         minutes,
         seconds,
@@ -109,7 +110,7 @@ def leading_date(c: Column) -> Column:
 
 def _make_date(t: Column) -> Column:
     """The date in the first ten characters ``yyyy-MM-dd``; NULL when it does not exist."""
-    y = F.substring(t, 1, 4).cast("int")
-    m = F.substring(t, 6, 2).cast("int")
-    d = F.substring(t, 9, 2).cast("int")
+    y = F.substring(t, 1, 4).try_cast("int")
+    m = F.substring(t, 6, 2).try_cast("int")
+    d = F.substring(t, 9, 2).try_cast("int")
     return F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")

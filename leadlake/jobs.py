@@ -11,7 +11,8 @@ return what they stored, read back through Spark.
 from __future__ import annotations
 
 import datetime as _dt
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from leadlake.plans.warehouse import (
     curated_frames,
     kpi_preview as stored_kpi_preview,
 )
-from leadlake.session import new_run_folder
+from leadlake.session import OnDemand, new_run_folder
 from leadlake.sources.landing import landed_before, landed_from, read_cells, read_landing_files
 from leadlake.sources.parquet import parquet_scan
 
@@ -52,12 +53,13 @@ from leadlake.sources.parquet import parquet_scan
 FIRST_RUN_CUTOFF = _dt.datetime(2025, 2, 15, tzinfo=_dt.timezone.utc)
 
 
-def _cells(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: read_cells(spark, tables_dir, feed) for name, feed in FEEDS.items()}
+def _cells(spark: SparkSession, tables_dir: str) -> Mapping[str, DataFrame]:
+    return OnDemand({name: partial(read_cells, spark, tables_dir, feed) for name, feed in FEEDS.items()})
 
 
-def _typed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: typed_rows(read_cells(spark, tables_dir, feed), feed) for name, feed in FEEDS.items()}
+def _typed(spark: SparkSession, tables_dir: str) -> Mapping[str, DataFrame]:
+    cells = _cells(spark, tables_dir)
+    return OnDemand({name: lambda feed=feed: typed_rows(cells[feed.name], feed) for name, feed in FEEDS.items()})
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -247,7 +249,7 @@ def f_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_curated(spark, tables_dir, "f_ad_spend")
 
 
-def _consumption(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _consumption(spark: SparkSession, tables_dir: str) -> Mapping[str, DataFrame]:
     return consumption_frames(curated_frames(_typed(spark, tables_dir)))
 
 
@@ -303,7 +305,7 @@ def consumption_consistency_check(spark: SparkSession, tables_dir: str) -> DataF
 def export_dim_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The campaign dimension exported as headerless delimited text, read back as lines."""
     folder = f"{new_run_folder(spark, 'export')}/dim_campaign"
-    export_delimited(_consumption(spark, tables_dir)["dim_campaign"], folder, single_file=False)
+    export_delimited(_consumption(spark, tables_dir)["dim_campaign"], folder)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,14 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _rows(obs: Observation) -> int:
+def _rows(obs: Observation, df: DataFrame) -> int:
     try:
         metrics = obs.get
     except Py4JJavaError as err:
         # Adaptive execution replaces a plan whose input turned out empty by an
         # empty relation, and the observation node goes with it; no metric row
-        # then exists, and the only way to get there is an empty input.
-        if "assertion failed" in str(err.java_exception):
+        # then exists. Any other failure is passed on.
+        if "assertion failed" in str(err.java_exception) and df.isEmpty():
             return 0
         raise
     return int(metrics.get("rows") or 0)
@@ -55,7 +55,7 @@ def overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
     """
     writer, obs = _observed_writer(df, parts)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return _rows(obs)
+    return _rows(obs, df)
 
 
 def append_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
@@ -66,7 +66,7 @@ def append_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
     """
     writer, obs = _observed_writer(df, parts)
     writer.mode("append").save(path)
-    return _rows(obs)
+    return _rows(obs, df)
 
 
 def ensure_database(spark, name: str, location: str | None = None) -> None:
@@ -88,7 +88,7 @@ def rebuild_table(
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer, obs = _observed_writer(df, partition_by)
     writer.mode("overwrite").option("path", location).saveAsTable(table)
-    return _rows(obs)
+    return _rows(obs, df)
 
 
 def create_table(spark, table: str, ddl: str, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -114,28 +114,22 @@ def register_partitioned(spark, table: str, ddl: str, location: str, partition_b
     spark.catalog.recoverPartitions(table)
 
 
-def export_delimited(df: DataFrame, folder: str, *, single_file: bool = True) -> None:
+def _field(name: str) -> Column:
+    text = F.col(name).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("\\N")).when((text == "") | text.contains(",") | text.contains('"'), quoted).otherwise(text)
+
+
+def export_delimited(df: DataFrame, folder: str, *, order_by: Sequence[str] = ()) -> None:
     """Write headerless comma-separated text, replacing the folder.
 
     NULL is written as ``\\N``; a value holding a comma or a double quote is
     quoted with inner quotes escaped by a backslash, and '' is written as "".
-    Surrounding spaces are kept. With ``single_file`` the already ordered rows
-    are merged into one file without a shuffle (``coalesce`` keeps the order
-    of a sorted input).
+    All else is written as it is. With ``order_by`` the rows go to one file, and
+    the task that writes it sorts them.
     """
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", False)
-        .option("nullValue", "\\N")
-        .option("emptyValue", '""')
-        .option("quote", '"')
-        .option("escape", "\\")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(folder)
-    )
+    lines = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by]) if order_by else df
+    lines.select(F.concat_ws(",", *[_field(c) for c in df.columns]).alias("line")).write.mode("overwrite").text(folder)
 
 
 def read_delimited_export(spark, folder: str, ddl: str) -> DataFrame:

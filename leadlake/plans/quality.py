@@ -53,22 +53,22 @@ def duplicate_key_report(cells_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     Over the strictly scanned rows with keys trimmed ('' as NULL, NULL being
     one key value): ``repeated_keys`` counts key values with more than one row,
     ``extra_rows`` is rows minus distinct keys, ``exact_repeats`` is rows minus
-    distinct whole rows. Both groupings aggregate partially before the shuffle,
-    so a hot key costs one row per map task.
+    distinct whole rows. Whole rows are counted first and keys from these counts,
+    so each feed is scanned once and repeats are merged before the shuffle.
     """
     parts = []
     for name, feed in FEEDS.items():
         scanned = strict_scan(cells_by_feed[name], feed)
         keys = [trimmed_or_null(F.col(k)).alias(k) for k in feed.key]
-        per_key = scanned.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.count_if(F.col("n") > 1).alias("repeated_keys"),
-            (F.sum("n") - F.count(F.lit(1))).alias("extra_rows"),
-        )
-        per_row = scanned.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n")).agg(
-            (F.sum("n") - F.count(F.lit(1))).alias("exact_repeats")
+        per_row = scanned.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
+        per_key = per_row.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"))
+        parts.append(
+            per_key.agg(
+                F.count_if(F.col("n") > 1).alias("repeated_keys"),
+                (F.sum("n") - F.count(F.lit(1))).alias("extra_rows"),
+                (F.sum("n") - F.sum("different")).alias("exact_repeats"),
+            ).withColumn("feed", F.lit(name))
         )
-        joined = per_key.withColumn("feed", F.lit(name)).join(per_row.withColumn("feed", F.lit(name)), "feed")
-        parts.append(joined)
     out = reduce(DataFrame.unionByName, parts)
     return out.select(
         "feed",

@@ -30,6 +30,7 @@ from leadlake.plans import consumption as cons
 from leadlake.plans import curated as cur
 from leadlake.plans.report import REPORT_DDL, daily_summary_raw
 from leadlake.plans.routes import raw_rows, typed_rows
+from leadlake.session import OnDemand, qualified_path
 
 PARTITIONS = ("y", "m", "d")
 
@@ -124,15 +125,17 @@ CURATED_TABLES = ("d_campaign", "f_interactions", "f_bookings", "f_messages", "f
 CONSUMPTION_TABLES = ("dim_campaign", "fact_daily_bookings", "fact_channel_messages", "fact_daily_spend")
 
 
-def curated_frames(typed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The curated tables as DataFrames over typed source rows."""
-    return {
-        "d_campaign": cur.d_campaign(typed[LEADS.name]),
-        "f_interactions": cur.f_interactions(typed[LEADS.name]),
-        "f_bookings": cur.f_bookings(typed[APPOINTMENTS.name]),
-        "f_messages": cur.f_messages(typed[MESSAGES.name]),
-        "f_ad_spend": cur.f_ad_spend(typed[ADS_SPEND.name]),
-    }
+def curated_frames(typed: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The curated tables as DataFrames over typed source rows, each made when it is asked for."""
+    return OnDemand(
+        {
+            "d_campaign": lambda: cur.d_campaign(typed[LEADS.name]),
+            "f_interactions": lambda: cur.f_interactions(typed[LEADS.name]),
+            "f_bookings": lambda: cur.f_bookings(typed[APPOINTMENTS.name]),
+            "f_messages": lambda: cur.f_messages(typed[MESSAGES.name]),
+            "f_ad_spend": lambda: cur.f_ad_spend(typed[ADS_SPEND.name]),
+        }
+    )
 
 
 def build_curated_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -156,14 +159,16 @@ def curated_tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     return {name: spark.table(wh.name(wh.curated, name)) for name in CURATED_TABLES}
 
 
-def consumption_frames(curated: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The consumption tables as DataFrames over curated rows."""
-    return {
-        "dim_campaign": cons.dim_campaign(curated["d_campaign"]),
-        "fact_daily_bookings": fact_daily_bookings(curated["f_bookings"]),
-        "fact_channel_messages": fact_channel_messages(curated["f_messages"]),
-        "fact_daily_spend": fact_daily_spend(curated["f_ad_spend"]),
-    }
+def consumption_frames(curated: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The consumption tables as DataFrames over curated rows, each made when it is asked for."""
+    return OnDemand(
+        {
+            "dim_campaign": lambda: cons.dim_campaign(curated["d_campaign"]),
+            "fact_daily_bookings": lambda: fact_daily_bookings(curated["f_bookings"]),
+            "fact_channel_messages": lambda: fact_channel_messages(curated["f_messages"]),
+            "fact_daily_spend": lambda: fact_daily_spend(curated["f_ad_spend"]),
+        }
+    )
 
 
 def build_consumption_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -185,7 +190,7 @@ def build_consumption_layer(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def export_daily_summary(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
     """Write the raw-route report as one headerless file and read it back in file order."""
     report = daily_summary_raw(*[raw_tables(spark, wh)[n] for n in ("ads_spend", "leads", "messages")])
-    export_delimited(report, folder, single_file=True)
+    export_delimited(report, folder, order_by=("dt", "campaign"))
     return read_delimited_export(spark, folder, REPORT_DDL)
 
 
@@ -216,13 +221,10 @@ def _location(spark: SparkSession, table: str) -> str:
     return row[0] if row else ""
 
 
-def _bare_path(path: str) -> str:
-    """A path without scheme and surrounding slashes, for prefix comparison."""
-    return path.split(":", 1)[-1].strip("/")
-
-
-def _under(location: str, root: str) -> bool:
-    return _bare_path(location).startswith(_bare_path(root))
+def _under(spark: SparkSession, location: str, root: str) -> bool:
+    """Whether a folder is ``root`` or lies below it, both with their file system's full address."""
+    inner, outer = (qualified_path(spark, path) for path in (location, root))
+    return inner == outer or inner.startswith(f"{outer}/")
 
 
 def layer_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -240,7 +242,7 @@ def layer_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
             if t.isTemporary or (db == wh.default and not t.name.startswith("src_")):
                 continue
             full = wh.name(db, t.name)
-            if not _under(_location(spark, full), wh.root):
+            if not _under(spark, _location(spark, full), wh.root):
                 continue
             cols = spark.catalog.listColumns(f"{db}.{t.name}")
             names = [c.name for c in cols if not c.isPartition] + [c.name for c in cols if c.isPartition]

@@ -3,8 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class OnDemand(Mapping):
+    """Named DataFrames that are made when asked for, so a job reads and plans only those it uses."""
+
+    def __init__(self, made_by: Mapping[str, Callable[[], DataFrame]]):
+        self._made_by = made_by
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._made_by[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._made_by)
+
+    def __len__(self) -> int:
+        return len(self._made_by)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme and address, without a final slash."""
+    fs, hpath = _fs_path(spark, path)
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_path(spark, path)

@@ -79,36 +79,7 @@ def read_cells(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     Such a table holds the output of ``read_landing_cells`` (``src_file`` plus
     the feed's text columns), so every transform accepts either.
     """
-    path = f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet"
-    return widen(spark.read.parquet(path), stored_bytes(spark, path))
-
-
-# Inputs up to this size are cheap to redistribute; larger ones keep their splits.
-WIDEN_LIMIT_BYTES = 1 << 30
-
-
-def widen(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Spread a small input that arrives in fewer splits than the cluster has cores.
-
-    A table written as a few large row groups scans in a few tasks, and all
-    the parsing and map-side aggregation after it would run there too. Such an
-    input, if at most ``WIDEN_LIMIT_BYTES`` on disk, is redistributed
-    round-robin to the default parallelism. A large input is never shuffled for
-    this: it already arrives in many splits, and moving it would cost more than
-    the parallelism gained.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes > WIDEN_LIMIT_BYTES or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a file or folder, from the file system's content summary."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{feed.cells_table}.parquet")
 
 
 def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +105,11 @@ def landed_from(cells: DataFrame, landing_files: DataFrame, cutoff) -> DataFrame
 
 
 def csv_quoted_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
-    """Quote-aware all-text landing table of a feed; every data line kept."""
-    return read_landing_cells(spark, landing_root, feed)
+    """Quote-aware all-text landing table of a feed; every data line kept.
+
+    Read line by line, so that large files are cut across many tasks.
+    """
+    return read_landing_cells(spark, landing_root, feed, line_breaks=False)
 
 
 def csv_delimited_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
@@ -149,4 +123,4 @@ def csv_strict_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataF
     The files are read as text cells and typed by ``strict_scan``, so the rows
     kept never depend on which columns a later step selects.
     """
-    return strict_scan(read_landing_cells(spark, landing_root, feed), feed, keep=("src_file",))
+    return strict_scan(csv_quoted_scan(spark, landing_root, feed), feed, keep=("src_file",))

@@ -59,12 +59,3 @@ def test_running_max_before_and_multi_column_numbering(spark):
     pairs = spark.createDataFrame([(x % 7, f"n{x:03d}") for x in range(200)], "a long, b string")
     numbered = sorted((r["a"], r["b"], r["sk"]) for r in surrogate_key(pairs, ["a", "b"]).collect())
     assert [sk for _, _, sk in numbered] == list(range(1, 201))
-
-
-def test_widen_spreads_only_small_under_split_inputs(spark):
-    from leadlake.sources.landing import WIDEN_LIMIT_BYTES, widen
-
-    one_split = spark.range(100).coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert widen(one_split, 1024).rdd.getNumPartitions() == max(cores, 1)
-    assert widen(one_split, WIDEN_LIMIT_BYTES + 1).rdd.getNumPartitions() == 1

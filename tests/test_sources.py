@@ -64,12 +64,12 @@ def test_export_quotes_and_nulls(spark):
     # Made-up campaign names covering the quoting rules.
     rows = [("plain", 1), ("with, comma", 2), ('say "x"', 3), ("", 4), (None, 5), (" padded ", 6)]
     df = spark.createDataFrame(rows, "campaign string, sk int").orderBy("sk")
-    export_delimited(df, folder)
+    export_delimited(df, folder, order_by=("sk",))
     lines = [r[0] for r in spark.read.text(folder).collect()]
     assert lines == ["plain,1", '"with, comma",2', '"say \\"x\\"",3', '"",4', "\\N,5", " padded ,6"]
     back = read_delimited_export(spark, folder, "campaign string, sk int").orderBy("sk").collect()
     assert [tuple(r) for r in back] == rows
-    assert len([f for f in os.listdir(folder.split(":", 1)[-1]) if f.endswith(".csv")]) == 1
+    assert len([f for f in os.listdir(folder.split(":", 1)[-1]) if f.endswith(".txt")]) == 1
 
 
 def test_report_does_not_depend_on_input_partitioning(spark, data_dir):
