@@ -102,20 +102,24 @@ def _visited(centres: np.ndarray, cosine: float):
 
 def _compared(dimensions: int, cosine: float):
     def links(rows: pa.Table) -> tuple[np.ndarray, ...]:
-        units = _matrix(rows["unit"].combine_chunks(), dimensions)
-        nodes, copies, part = (rows[c].to_numpy() for c in ("node", "copies", "part"))
-        home = rows["home"].to_numpy()
-        apart = len(np.unique(part)) > 1 or rows["crossed"][0].as_py()
+        # Members of the cell come first: its visitors are compared with them, but not with each other.
+        order = np.argsort(~rows["home"].to_numpy(), kind="stable")
+        units = _matrix(rows["unit"].combine_chunks(), dimensions)[order]
+        nodes, copies, part = (rows[c].to_numpy()[order] for c in ("node", "copies", "part"))
+        members_end = int(np.count_nonzero(rows["home"].to_numpy()))
+        crossed = rows["crossed"][0].as_py()
         counts = np.zeros(len(units), np.int64)
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i in range(0, len(units), TILE):
+        for i in range(0, members_end, TILE):
+            i_end = min(i + TILE, members_end)
             for j in range(i, len(units), TILE):
-                near = units[i : i + TILE] @ units[j : j + TILE].T >= cosine
-                near &= home[i : i + TILE, None] | home[None, j : j + TILE]
-                if apart:
-                    near &= part[i : i + TILE, None] != part[None, j : j + TILE]
+                near = units[i:i_end] @ units[j : j + TILE].T >= cosine
+                if crossed:
+                    near &= part[i:i_end, None] != part[None, j : j + TILE]
                 if i == j:
                     near = np.triu(near, 1)
+                if not near.any():
+                    continue
                 first, second = np.nonzero(near)
                 first, second = first + i, second + j
                 np.add.at(counts, first, copies[second])
