@@ -40,10 +40,9 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     All NULL keys form one group. Columns not in ``order`` break remaining ties,
     so the kept row never depends on input order or partitioning.
 
-    This is a grouped ``min`` over a struct, not a window: the aggregation runs
-    partially on every map task before the shuffle, so a hot key (a bot lead or
-    the NULL key holding a large share of rows) reaches the final reducer as one
-    row per map partition instead of as all of its rows.
+    The grouped ``min`` over a struct runs partially on every map task before the
+    shuffle, so a hot key (a bot lead or the NULL key holding a large share of
+    rows) reaches the final reducer as one row per map partition.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
