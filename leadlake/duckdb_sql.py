@@ -10,6 +10,8 @@ fragments below.
 
 from __future__ import annotations
 
+from leadlake.feeds import FEEDS
+
 
 def _strict_ts(c: str) -> str:
     return (
@@ -493,7 +495,88 @@ SELECT coalesce(l.campaign, s.campaign) AS campaign, CAST(coalesce(l.month, s.mo
 FROM l FULL OUTER JOIN s ON l.campaign = s.campaign AND l.month = s.month
 """
 
+BOOKING_SHOW_RATE_BY_SERVICE = f"""
+WITH c AS (SELECT service, CAST(date_trunc('month', CAST(booked_ts AS DATE)) AS DATE) AS month, count(*) AS bookings,
+             count(*) FILTER (lower(status) = 'done') AS done, count(*) FILTER (lower(status) = 'no_show') AS no_show,
+             count(*) FILTER (lower(status) = 'cancelled') AS cancelled
+           FROM ({NORMALIZE_APPOINTMENTS}) GROUP BY 1, 2)
+SELECT *, done / nullif(done + no_show + cancelled, 0) AS show_rate FROM c
+"""
+BOOKING_STATUS_HISTORY = f"""
+WITH s AS (SELECT src_file, trim(booking_id) AS booking_id, lower(trim(status)) AS status FROM booking_rows
+           WHERE ({_empty('booked_ts')} OR ({_strict_ts('booked_ts')}) IS NOT NULL)
+             AND ({_empty('revenue')} OR ({_strict_dec('revenue')}) IS NOT NULL)),
+f AS (SELECT s.booking_id, l.landed_at, l.src_file, max(s.status) AS status FROM s JOIN landing_files l ON l.src_file = s.src_file
+      WHERE s.booking_id <> '' AND s.status <> '' GROUP BY 1, 2, 3),
+c AS (SELECT *, lag(status) OVER (PARTITION BY booking_id ORDER BY landed_at, src_file) AS before FROM f)
+SELECT booking_id, row_number() OVER o AS version, status, landed_at AS valid_from, lead(landed_at) OVER o AS valid_to
+FROM c WHERE before IS DISTINCT FROM status WINDOW o AS (PARTITION BY booking_id ORDER BY landed_at, src_file)
+"""
+CAMPAIGN_RETURN_TO_DATE = f"""
+WITH a AS (SELECT campaign, dt, spend, NULL AS revenue FROM ({NORMALIZE_ADS_SPEND}) WHERE campaign IS NOT NULL
+  UNION ALL SELECT l.campaign, CAST(b.booked_ts AS DATE), NULL, b.revenue
+  FROM ({NORMALIZE_APPOINTMENTS}) b JOIN ({NORMALIZE_LEADS}) l ON l.lead_id = b.lead_id WHERE l.campaign IS NOT NULL),
+d AS (SELECT campaign, dt, coalesce(sum(spend), 0) AS spend, coalesce(sum(revenue), 0) AS revenue FROM a GROUP BY 1, 2)
+SELECT campaign, dt, sum(spend) OVER o AS spend_to_date, sum(revenue) OVER o AS revenue_to_date
+FROM d WINDOW o AS (PARTITION BY campaign ORDER BY dt)
+"""
+RESPONSE_TIME_BY_CHANNEL = f"""
+WITH m AS (SELECT *, lower(from_side) = 'lead' AS is_lead FROM ({NORMALIZE_MESSAGES})
+           WHERE lead_id IS NOT NULL AND lower(from_side) <> 'system'),
+w AS (SELECT *, lag(is_lead) OVER (PARTITION BY lead_id ORDER BY msg_ts, msg_id NULLS LAST) AS before,
+        min(CASE WHEN NOT is_lead THEN msg_ts END) OVER (PARTITION BY lead_id ORDER BY msg_ts, msg_id NULLS LAST
+          ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS answer FROM m)
+SELECT CAST(msg_ts AS DATE) AS dt, channel, count(*) AS waits, count(answer) AS answered,
+       median(epoch(answer) - epoch(msg_ts)) AS median_seconds
+FROM w WHERE is_lead AND before IS DISTINCT FROM true GROUP BY 1, 2
+"""
+
+
+def _losses(feed: str, column: str, table: str, value: str) -> str:
+    return (
+        f"SELECT '{feed}' AS feed, '{column}' AS column_name, {column} AS cell, count(*) AS rows, count(DISTINCT src_file) AS files "
+        f"FROM {table} WHERE trim({column}) <> '' AND ({value}) IS NULL GROUP BY {column}"
+    )
+
+
+TYPED_CONVERSION_LOSSES = " UNION ALL ".join(
+    [
+        _losses("leads", "created_at", "lead_rows", _lenient_ts("created_at")),
+        _losses("messages", "msg_ts", "message_rows", _lenient_ts("msg_ts")),
+        _losses("appointments", "booked_ts", "booking_rows", _lenient_ts("booked_ts")),
+        _losses("appointments", "revenue", "booking_rows", _lenient_dec("revenue")),
+        _losses("ads_spend", "dt", "spend_rows", _leading_date("dt")),
+        _losses("ads_spend", "spend", "spend_rows", _lenient_dec("spend")),
+    ]
+)
+
+
+def _repaired_days(feed: str) -> str:
+    _, normalized, event = _FEEDS[feed]
+    return f"""
+SELECT '{feed}' AS feed, event_date, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after FROM (
+  SELECT CAST({event} AS DATE) AS event_date, sum(b) AS b, sum(a) AS a FROM (
+    SELECT *, 1 AS b, 0 AS a FROM ({_stored(feed)}) UNION ALL SELECT *, 0, 1 FROM ({normalized}))
+  GROUP BY {', '.join(FEEDS[feed].columns)})
+GROUP BY event_date HAVING bool_or(a <> b)"""
+
+
+REPAIR_SOURCE_DAYS = " UNION ALL ".join(_repaired_days(f) for f in _FEEDS)
+ERASE_LEAD = " UNION ALL ".join(
+    f"""SELECT '{f}' AS feed, count(*) FILTER (lead_id = 'LD200000000001') AS removed_rows,
+  count(DISTINCT CAST({_FEEDS[f][2]} AS DATE)) FILTER (lead_id = 'LD200000000001') AS removed_days,
+  count(*) FILTER (lead_id IS DISTINCT FROM 'LD200000000001') AS stored_rows FROM ({_FEEDS[f][1]})"""
+    for f in ("leads", "messages", "appointments")
+)
+
 SQL_BY_JOB: dict[str, str] = {
+    "booking_show_rate_by_service": BOOKING_SHOW_RATE_BY_SERVICE,
+    "booking_status_history": BOOKING_STATUS_HISTORY,
+    "campaign_return_to_date": CAMPAIGN_RETURN_TO_DATE,
+    "response_time_by_channel": RESPONSE_TIME_BY_CHANNEL,
+    "typed_conversion_losses": TYPED_CONVERSION_LOSSES,
+    "repair_source_days": REPAIR_SOURCE_DAYS,
+    "erase_lead": ERASE_LEAD,
     "lead_funnel_by_campaign": LEAD_FUNNEL_BY_CAMPAIGN,
     "orphan_activity_by_day": ORPHAN_ACTIVITY_BY_DAY,
     "cost_per_lead_by_month": COST_PER_LEAD_BY_MONTH,

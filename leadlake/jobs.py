@@ -33,7 +33,7 @@ from leadlake.operators.sink import (
 )
 from leadlake.plans import consumption as cons
 from leadlake.plans import curated as cur
-from leadlake.plans import funnel, loads, quality, replay, report
+from leadlake.plans import funnel, journeys, loads, quality, replay, report, upkeep
 from leadlake.plans.routes import clean_rows, clean_rows_with_calendar, typed_rows
 from leadlake.plans.warehouse import (
     Warehouse,
@@ -119,6 +119,11 @@ def malformed_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.malformed_rows_report(_cells(spark, tables_dir))
 
 
+def typed_conversion_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that the typed route turns into NULL, with how often and in how many files."""
+    return quality.typed_conversion_losses(_cells(spark, tables_dir))
+
+
 def feed_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed: landed, after the strict scan, after cleaning."""
     return quality.feed_row_counts(_cells(spark, tables_dir))
@@ -416,6 +421,24 @@ def ingest_restart_after_stop(spark: SparkSession, tables_dir: str, cutoff=FIRST
     return reduce(DataFrame.unionByName, parts)
 
 
+def repair_source_days(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
+    """The days that two incremental runs leave wrong, after they were replaced by their clean rows."""
+    root = new_run_folder(spark, "source")
+    _two_incremental_runs(spark, tables_dir, cutoff, root)
+    return upkeep.repair_source(spark, _cells(spark, tables_dir), root)
+
+
+def erase_lead(spark: SparkSession, tables_dir: str, lead_id: str = "LD200000000001") -> DataFrame:
+    """Full load, one lead erased, full load again: rows and days removed, rows stored at the end."""
+    root = new_run_folder(spark, "source")
+    feeds = [feed.name for feed in upkeep.LEAD_FEEDS]
+    loads.load_feeds(spark, _cells(spark, tables_dir), root, "full", feeds)
+    removed = upkeep.erase_lead(spark, root, lead_id)
+    loads.load_feeds(spark, _cells(spark, tables_dir), root, "full", feeds)
+    done = [(name, rows, days, loads.read_source(spark, root, FEEDS[name]).count()) for name, rows, days in removed]
+    return spark.createDataFrame(done, "feed string, removed_rows bigint, removed_days bigint, stored_rows bigint")
+
+
 def high_watermark(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
     """Each feed's stored mark after an incremental run over the files landed before ``cutoff``."""
     root = new_run_folder(spark, "source")
@@ -565,3 +588,25 @@ def cost_per_lead_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned spend, leads and spend per lead per campaign and month."""
     c = _clean(spark, tables_dir)
     return funnel.cost_per_lead_by_month(c["leads"], c["ads_spend"])
+
+
+def booking_show_rate_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bookings that end done, per service and month."""
+    return journeys.booking_show_rate_by_service(normalize_appointments(spark, tables_dir))
+
+
+def booking_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booking's statuses over the landing files, with the time they held."""
+    scanned = strict_scan(read_cells(spark, tables_dir, APPOINTMENTS), APPOINTMENTS, keep=("src_file",))
+    return journeys.booking_status_history(scanned, read_landing_files(spark, tables_dir))
+
+
+def campaign_return_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and booking revenue of each campaign up to each day."""
+    c = _clean(spark, tables_dir)
+    return journeys.campaign_return_to_date(c["ads_spend"], c["leads"], c["appointments"])
+
+
+def response_time_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long leads wait for an agent's answer, per day and channel."""
+    return journeys.response_time_by_channel(normalize_messages(spark, tables_dir))

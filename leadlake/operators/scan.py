@@ -54,6 +54,13 @@ def malformed_condition(feed: Feed) -> Column:
     return ~_strict_cells(feed)[1]
 
 
+def malformed_columns(feed: Feed) -> Column:
+    """Names of the columns whose cell the clean route's strict read rejects, in feed order."""
+    typed = [c for c in feed.columns if feed.kind(c) != "string"]
+    rejected = [F.when(~is_empty(F.col(c)) & _STRICT[feed.kind(c)](F.col(c)).isNull(), F.lit(c)) for c in typed]
+    return F.array_compact(F.array(*rejected))
+
+
 def strict_scan(cells: DataFrame, feed: Feed, *, keep: tuple[str, ...] = ()) -> DataFrame:
     """Declared schema, empty cell = NULL, malformed rows dropped whole.
 

@@ -41,10 +41,28 @@ def read_source(spark: SparkSession, source_root: str, feed: Feed) -> DataFrame:
     return parquet_scan(spark, feed_folder(source_root, feed), source_ddl(feed))
 
 
+def _erased_folder(source_root: str) -> str:
+    return f"{source_root.rstrip('/')}/erased_leads"
+
+
+def remember_erased(spark: SparkSession, source_root: str, lead_id: str) -> None:
+    """Note a lead that no later load below this source root may store."""
+    spark.createDataFrame([(lead_id,)], "lead_id string").coalesce(1).write.mode("append").parquet(_erased_folder(source_root))
+
+
+def load_rows(cells: DataFrame, feed: Feed, source_root: str) -> DataFrame:
+    """The clean rows of a batch with calendar columns, without those of erased leads."""
+    rows = clean_rows_with_calendar(cells, feed)
+    spark, folder = cells.sparkSession, _erased_folder(source_root)
+    if "lead_id" not in feed.columns or not path_exists(spark, folder):
+        return rows
+    erased = spark.read.schema("lead_id string").parquet(folder)
+    return rows.join(erased, "lead_id", "left_anti").select(*rows.columns)
+
+
 def full_load(cells: DataFrame, feed: Feed, source_root: str) -> int:
     """Clean a batch and replace the day partitions it holds; returns rows written."""
-    rows = clean_rows_with_calendar(cells, feed)
-    return overwrite_partitions(rows, feed_folder(source_root, feed), PARTITIONS)
+    return overwrite_partitions(load_rows(cells, feed, source_root), feed_folder(source_root, feed), PARTITIONS)
 
 
 def _partition_values(spark: SparkSession, folder: str, name: str) -> list[int]:
@@ -98,7 +116,7 @@ def incremental_load(spark: SparkSession, cells: DataFrame, feed: Feed, source_r
     already stored may be appended again with a later time.
     """
     mark = high_watermark(spark, source_root, feed)
-    batch = filter_after_watermark(clean_rows_with_calendar(cells, feed), feed.event, mark)
+    batch = filter_after_watermark(load_rows(cells, feed, source_root), feed.event, mark)
     return append_partitions(batch, feed_folder(source_root, feed), PARTITIONS)
 
 
@@ -158,7 +176,9 @@ __all__ = [
     "incremental_load",
     "load_all",
     "load_feeds",
+    "load_rows",
     "read_source",
     "register_source_tables",
+    "remember_erased",
     "source_ddl",
 ]

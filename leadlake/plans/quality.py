@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.feeds import FEEDS
-from leadlake.functions.text import trimmed_or_null
+from leadlake.functions.text import blank_to_null, trimmed_or_null
 from leadlake.functions.timeparts import utc_date
 from leadlake.operators.filters import event_micros
-from leadlake.operators.scan import malformed_condition, strict_scan
+from leadlake.operators.scan import lenient_cast, malformed_columns, malformed_condition, strict_scan
 from leadlake.plans.routes import clean_rows
 
 
@@ -29,6 +29,49 @@ def malformed_rows_report(cells_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def malformed_rows(cells_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row the strict scan drops, as landed, with the columns that made it malformed.
+
+    Returns ``feed``, ``src_file``, ``cells`` (texts in feed column order, an empty
+    cell as NULL) and ``bad_columns``. Repeated rows are all kept.
+    """
+    parts = [
+        cells_by_feed[name]
+        .filter(malformed_condition(feed))
+        .select(
+            F.lit(name).alias("feed"),
+            "src_file",
+            F.array(*[blank_to_null(F.col(c)) for c in feed.columns]).alias("cells"),
+            malformed_columns(feed).alias("bad_columns"),
+        )
+        for name, feed in FEEDS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def typed_conversion_losses(cells_by_feed: Mapping[str, DataFrame]) -> DataFrame:
+    """The texts that the typed route turns into NULL, per feed and column.
+
+    Cells that are NULL, empty or only spaces are no loss. ``rows`` counts the
+    rows with a text and ``files`` the landing files it came in. Counts are taken
+    per file first, so a text that is very frequent meets as one row per file.
+    """
+    parts = []
+    for name, feed in FEEDS.items():
+        typed = [c for c in feed.columns if feed.kind(c) != "string"]
+        cells = cells_by_feed[name].select("src_file", *typed, *[F.col(c).alias(f"{c}_value") for c in typed])
+        read = lenient_cast(cells, {f"{c}_value": feed.kind(c) for c in typed})
+        lost = [
+            F.when(trimmed_or_null(F.col(c)).isNotNull() & F.col(f"{c}_value").isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")))
+            for c in typed
+        ]
+        losses = read.select("src_file", F.explode(F.array_compact(F.array(*lost))).alias("loss")).select("src_file", "loss.*")
+        per_file = losses.groupBy("column_name", "cell", "src_file").agg(F.count(F.lit(1)).alias("n"))
+        counts = per_file.groupBy("column_name", "cell").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files"))
+        parts.append(counts.select(F.lit(name).alias("feed"), "column_name", "cell", "rows", "files"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feed_row_counts(cells_by_feed: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per feed at each clean-route step: landed, strictly scanned, cleaned.
 

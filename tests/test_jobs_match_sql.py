@@ -69,6 +69,13 @@ JOB_FUNCTIONS = {
     "lead_funnel_by_campaign": jobs.lead_funnel_by_campaign,
     "orphan_activity_by_day": jobs.orphan_activity_by_day,
     "cost_per_lead_by_month": jobs.cost_per_lead_by_month,
+    "booking_show_rate_by_service": jobs.booking_show_rate_by_service,
+    "booking_status_history": jobs.booking_status_history,
+    "campaign_return_to_date": jobs.campaign_return_to_date,
+    "response_time_by_channel": jobs.response_time_by_channel,
+    "typed_conversion_losses": jobs.typed_conversion_losses,
+    "repair_source_days": jobs.repair_source_days,
+    "erase_lead": jobs.erase_lead,
 }
 
 
