@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import CALENDAR_COLUMNS, FEEDS, Feed
 from leadlake.operators.filters import event_micros, filter_after_watermark
-from leadlake.operators.sink import append_partitions, ensure_database, overwrite_partitions, register_partitioned
+from leadlake.operators.sink import append_partitions, ensure_database, overwrite_partitions, rebuild_table, register_partitioned
+from leadlake.plans.quality import malformed_rows
 from leadlake.plans.routes import clean_rows_with_calendar
 from leadlake.session import child_folders, path_exists
 from leadlake.sources.parquet import parquet_scan
@@ -155,6 +156,22 @@ def load_all(spark: SparkSession, cells_by_feed: Mapping[str, DataFrame], source
     return spark.createDataFrame(rows, "feed string, rows bigint")
 
 
+def load_with_quarantine(
+    spark: SparkSession, cells_by_feed: Mapping[str, DataFrame], source_root: str, database: str = SOURCE_DATABASE
+) -> DataFrame:
+    """Full load of all feeds that keeps the malformed rows, with their reasons, in ``<database>.quarantine``.
+
+    The quarantine is rebuilt by every run, so it never holds a row twice. See
+    ``leadlake.plans.quality.malformed_rows`` for its columns.
+    """
+    load_feeds(spark, cells_by_feed, source_root, "full")
+    root = source_root.rstrip("/")
+    ensure_database(spark, database, f"{root}/_database")
+    table = f"`{database}`.`quarantine`"
+    rebuild_table(malformed_rows(cells_by_feed), table, f"{root}/quarantine")
+    return spark.table(table)
+
+
 def register_source_tables(spark: SparkSession, source_root: str, database: str = SOURCE_DATABASE) -> list[str]:
     """Expose each clean feed folder as ``<database>.<feed>_src`` and discover its days."""
     ensure_database(spark, database, f"{source_root.rstrip('/')}/_database")
@@ -177,6 +194,7 @@ __all__ = [
     "load_all",
     "load_feeds",
     "load_rows",
+    "load_with_quarantine",
     "read_source",
     "register_source_tables",
     "remember_erased",
