@@ -1,33 +1,28 @@
-"""Keyed clean tables merged batch by batch, with exactly-once effects.
-
-A keyed table holds, per key, the smallest clean candidate row seen so far
-(by the clean route's ordering). Rows whose event time is NULL are kept so a
-later file can still replace them; readers of the clean result drop them.
-The table is Parquet partitioned by ``part``: a hash bucket of the key, or
-for ad spend the day itself, so one micro-batch rewrites only the parts its
-keys fall in (copy-on-write at partition grain).
-
-Each batch first stages the old and the merged rows of the touched parts under
-``staging/<epoch>/<feed>``, then publishes them. Re-running an epoch after a
-failure reuses a finished staging and repeats only idempotent overwrites, so
-no batch is applied twice.
+"""Keyed clean tables that grow by the best rows of each batch.
+
+Per key, the clean result is the smallest candidate row (by the clean route's
+ordering). A batch therefore only adds its own smallest row per key, in a
+folder named by the batch number; the smallest row over all folders is the
+current one. Nothing stored is rewritten, and a batch that runs again replaces
+its own folder, so it cannot count twice.
+
+Rows whose event time is NULL are stored too, as a later file can still replace
+them; readers of the clean result drop them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.feeds import Feed
 from leadlake.operators.clean import dedup_by_key, fill_defaults, lowercase_columns, trim_blank_to_null
 from leadlake.operators.scan import strict_scan
-from leadlake.operators.sink import overwrite_partitions
 from leadlake.session import path_exists
 
-DEFAULT_BUCKETS = 64
-
 
 def candidates(cells: DataFrame, feed: Feed) -> DataFrame:
     """Clean-route rows before de-duplication: strict scan, trim, labels, defaults."""
@@ -35,6 +30,19 @@ def candidates(cells: DataFrame, feed: Feed) -> DataFrame:
     return fill_defaults(lowercase_columns(trim_blank_to_null(scanned, feed.text_columns), feed.lowercase), feed.defaults)
 
 
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store the rows of one batch, in place of what an earlier try of it left."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows of all batches, with their ``batch`` number; filters on it prune folders."""
+    ddl = f"{ddl}, batch long"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", path).parquet(path)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A keyed clean table of one feed at ``path``."""
@@ -42,61 +50,33 @@ class KeyedTable:
     spark: SparkSession
     path: str
     feed: Feed
-    buckets: int = DEFAULT_BUCKETS
-
-    def part(self) -> Column:
-        """The partition a row belongs to: its day for date-keyed feeds, else a key hash bucket."""
-        if self.feed.kind(self.feed.event) == "date":
-            return F.coalesce(F.unix_date(F.col(self.feed.event)), F.lit(-1))
-        keys = [F.coalesce(F.col(k), F.lit("\u0000null")) for k in self.feed.key]
-        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
 
-    def ddl(self) -> str:
-        return f"{self.feed.ddl()}, part int"
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store the smallest candidate of each key in a batch."""
+        write_batch(dedup_by_key(rows.select(*self.feed.columns), self.feed.key, self.feed.order), self.path, batch)
 
     def read(self) -> DataFrame:
-        """Every stored winner, including those without an event time."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.ddl())
-        return self.spark.read.schema(self.ddl()).option("basePath", self.path).parquet(self.path)
+        """The smallest rows of every batch."""
+        return read_batches(self.spark, self.path, self.feed.ddl())
 
     def current(self) -> DataFrame:
         """The clean result: one row per key, rows without an event time removed."""
-        return self.read().filter(F.col(self.feed.event).isNotNull()).select(*self.feed.columns)
+        best = dedup_by_key(self.read().select(*self.feed.columns), self.feed.key, self.feed.order)
+        return best.filter(F.col(self.feed.event).isNotNull())
 
-    def stage(self, batch: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-        """Merge a batch of candidates with the stored rows of the parts it touches.
+    def before_and_after(self, batch: int, columns: Sequence[str]) -> DataFrame:
+        """The current row of each key of a batch, without the batch (``sign`` -1) and with it (1).
 
-        Writes ``old`` and ``merged`` under ``folder`` (once per epoch) and
-        returns them read back. The touched part numbers are a bounded list (at
-        most ``buckets`` hash buckets, or the distinct days of a date-keyed feed).
+        ``columns`` are the ordering columns wanted. The smallest row begins with the smallest leading
+        columns, so those behind the last wanted one are not read. Stored rows are one per key and
+        batch, so no key is hot in the join.
         """
-        done = f"{folder}/_STAGED"
-        if not path_exists(self.spark, done):
-            best = dedup_by_key(batch.select(*self.feed.columns), self.feed.key, self.feed.order)
-            best = best.withColumn("part", self.part())
-            touched = [r[0] for r in best.select("part").distinct().collect()]
-            old = self.read().where(F.col("part").isin(touched))
-            merged = dedup_by_key(old.unionByName(best), self.feed.key, self.feed.order)
-            old.write.mode("overwrite").parquet(f"{folder}/old")
-            merged.write.mode("overwrite").parquet(f"{folder}/merged")
-            _touch(self.spark, done)
-        return (
-            self.spark.read.schema(self.ddl()).parquet(f"{folder}/old"),
-            self.spark.read.schema(self.ddl()).parquet(f"{folder}/merged"),
-        )
-
-    def publish(self, merged: DataFrame) -> None:
-        """Replace the touched parts with their merged rows (dynamic partition overwrite)."""
-        overwrite_partitions(merged, self.path, ("part",))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
-
-
-def mark_done(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    _touch(spark, path)
+        order = self.feed.order[: 1 + max(self.feed.order.index(c) for c in columns)]
+        keys = self.feed.key
+        rows = self.read().select(*keys, *order, "batch")
+        new = rows.filter(F.col("batch") == batch).drop("batch")
+        touched = new.select(*[F.col(k).alias(f"touched_{k}") for k in keys])
+        same_key = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys]
+        old = rows.filter(F.col("batch") < batch).drop("batch").join(touched, same_key, "left_semi")
+        both = old.withColumn("sign", F.lit(-1)).unionByName(old.unionByName(new).withColumn("sign", F.lit(1)))
+        return dedup_by_key(both, [*keys, "sign"], order).select(*columns, "sign")
