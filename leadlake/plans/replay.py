@@ -30,6 +30,7 @@ from leadlake.operators.filters import event_micros
 from leadlake.operators.ranking import running_max_before, surrogate_key
 from leadlake.operators.scan import strict_scan
 from leadlake.plans.routes import clean_rows
+from leadlake.session import new_run_folder
 
 
 def arrival_order(landing_files: DataFrame, feed: Feed) -> DataFrame:
@@ -60,12 +61,11 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
     files = arrival_order(landing_files, feed)
     scanned = strict_scan(cells, feed, keep=("src_file",))
     rows = fill_defaults(lowercase_columns(trim_blank_to_null(scanned, feed.text_columns), feed.lowercase), feed.defaults)
-    rows = rows.join(files.select("src_file", "arrival"), "src_file").drop("src_file")
     order, ranked = _ordered(feed, list(feed.columns))
     keys = list(feed.key)
 
-    # Smallest row of each key within each file: one row per (key, file).
-    per_file = rows.groupBy(*keys, "arrival").agg(F.min(order).alias("best"))
+    # Smallest row of each key within each file: one row per (key, file), also in a file that holds much of the feed.
+    per_file = rows.groupBy(*keys, "src_file").agg(F.min(order).alias("best")).join(files, "src_file")
     by_key = Window.partitionBy(*keys).orderBy("arrival")
     before = F.min("best").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
     winners = per_file.withColumn("before", before).filter(
@@ -75,6 +75,10 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
         *keys, "arrival", *[F.col(f"best.v{i}").alias(c) for i, c in enumerate(ranked)]
     ).select(*feed.columns, "arrival")
     timed = winners.filter(F.col(feed.event).isNotNull()).withColumn("_ev", event_micros(winners, feed.event))
+    # Read twice below, so the passes above are run once and their result is stored.
+    folder = new_run_folder(cells.sparkSession, "replay")
+    timed.write.parquet(folder)
+    timed = cells.sparkSession.read.schema(timed.schema).parquet(folder)
 
     # Each key's first timed winner raises the mark from its file onwards.
     first = timed.groupBy(*keys).agg(F.min(F.struct("arrival", "_ev")).alias("f"))
@@ -87,12 +91,14 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
 
 def replay_summary(cells: DataFrame, landing_files: DataFrame, feed: Feed) -> DataFrame:
     """One row: files replayed, rows stored, and clean rows over all files never stored."""
-    stored = stored_after_replay(cells, landing_files, feed)
-    skipped = clean_rows(cells, feed).subtract(stored)
-    runs = arrival_order(landing_files, feed).agg(F.count(F.lit(1)).alias("runs"))
-    return (
-        runs.withColumn("feed", F.lit(feed.name))
-        .join(stored.agg(F.count(F.lit(1)).alias("stored")).withColumn("feed", F.lit(feed.name)), "feed")
-        .join(skipped.agg(F.count(F.lit(1)).alias("skipped")).withColumn("feed", F.lit(feed.name)), "feed")
-        .select("feed", "runs", "stored", "skipped")
+    stored = stored_after_replay(cells, landing_files, feed).withColumn("stored", F.lit(1))
+    clean = clean_rows(cells, feed).withColumn("stored", F.lit(0))
+    # Equal rows of both sides meet in one group; NULLs count as equal.
+    rows = stored.unionByName(clean).groupBy(*feed.columns).agg(F.sum("stored").alias("stored"))
+    totals = rows.agg(
+        F.coalesce(F.sum("stored"), F.lit(0)).alias("stored"),
+        F.count_if(F.col("stored") == 0).alias("skipped"),
     )
+    runs = landing_files.filter(F.col("feed") == feed.name).agg(F.count(F.lit(1)).alias("runs"))
+    name = F.lit(feed.name).alias("feed")
+    return runs.select(name, "runs").join(totals.select(name, "stored", "skipped"), "feed")

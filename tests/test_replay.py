@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import FEEDS
 from leadlake.plans import loads, replay
+from leadlake.plans.routes import clean_rows
 from leadlake.session import work_root
 from leadlake.sources.landing import read_cells, read_landing_files
 
@@ -36,3 +37,6 @@ def test_replay_matches_running_each_load(spark, data_dir, folder, name):
     derived = Counter(map(tuple, replay.stored_after_replay(cells, log, feed).collect()))
     actual = Counter(map(tuple, _brute_force(spark, cells, log, feed)))
     assert derived == actual
+    clean = Counter(map(tuple, clean_rows(cells, feed).collect()))
+    summary = (name, log.filter(F.col("feed") == name).count(), actual.total(), (clean - actual).total())
+    assert [tuple(r) for r in replay.replay_summary(cells, log, feed).collect()] == [summary]
