@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import ADS_SPEND, LEADS, MESSAGES
 from leadlake.streaming import jobs as streaming
+from leadlake.streaming.effects import late_file_effect
 from tests.cells import LEADS_ROWS, MESSAGES_ROWS, SPEND_ROWS
 
 ALL = (LEADS, MESSAGES, ADS_SPEND)
@@ -16,9 +17,9 @@ D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
 
 def _batch(spark, **rows_by_feed):
-    """A micro-batch as the file stream gives it: cells by position and the feed of each row."""
-    rows = [(*row, *[None] * (6 - len(row)), feed) for feed, rows in rows_by_feed.items() for row in rows]
-    return spark.createDataFrame(rows, "c0 string, c1 string, c2 string, c3 string, c4 string, c5 string, _feed string")
+    """A micro-batch as the file stream gives it: cells by position, and the feed and file of each row."""
+    rows = [(*row, *[None] * (6 - len(row)), feed, f"{feed}/1.csv") for feed, rows in rows_by_feed.items() for row in rows]
+    return spark.createDataFrame(rows, "c0 string, c1 string, c2 string, c3 string, c4 string, c5 string, _feed string, _file string")
 
 
 @pytest.fixture
@@ -66,3 +67,9 @@ def test_spend_of_a_day_is_replaced_by_a_smaller_amount(spark, state):
     streaming.apply_batch(state, _batch(spark, ads_spend=[("alpha", "2024-01-01", "4"), ("beta", "2024-01-01", "9")]), 1, ALL, report=True)
     assert _report(state) == [(D1, "alpha", 4.0, 1, 2), *FIRST[1:]]
     assert state.keyed(ADS_SPEND).current().filter(F.col("campaign") == "alpha").collect()[0]["spend"] == 4.0
+
+
+def test_effect_needs_one_file_per_batch(spark, state):
+    files = spark.createDataFrame([("leads/1.csv", "leads", None)], "src_file string, feed string, landed_at timestamp")
+    with pytest.raises(ValueError, match="files_per_batch=1"):
+        late_file_effect(state, files)
