@@ -45,24 +45,6 @@ _DISGUISED = re.compile(
 _CLASSES = 64
 
 
-def maybe_disguised(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which rows of a slice have bytes that could start a disguised stretch; a fast test before the exact pattern."""
-    low = raw | np.where((raw >= 65) & (raw <= 90), 32, 0).astype(np.uint8)
-    letter = ((low >= 97) & (low <= 122)) | (low >= 128)
-    sign, gap = _SIGNS[low], _GAPS[low]
-    word = letter | ((low >= 48) & (low <= 57))
-    found = [sign[:-1] & letter[1:], letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:])]
-    if len(low) > 6:
-        found.append(gap[1:-5] & (low[1:-5] == low[3:-3]) & (low[1:-5] == low[5:-1]) & word[:-6] & word[2:-4] & word[4:-2] & word[6:])
-    rows = np.zeros(len(offsets) - 1, bool)
-    for hits in found:
-        rows[np.searchsorted(offsets, np.flatnonzero(hits), "right") - 1] = True
-    return rows
-
-
-_SIGNS, _GAPS = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (b"0123456789@$!|+(", b" .*_-"))
-
-
 def _letter_classes() -> np.ndarray:
     """A class for each code point up to U+FFFF: 0 for what is no letter, 1 to 26 for a to z."""
     classes = np.zeros(1 << 16, np.int64)
@@ -156,11 +138,7 @@ class Restorer:
         return _DISGUISED.sub(read, text.lower())
 
     def restore_all(self, texts: pa.Array) -> list[str]:
-        restored = []
-        for row, end, raw, offsets in text_slices(texts):
-            rows = zip(texts[row:end].to_pylist(), maybe_disguised(raw, offsets), strict=True)
-            restored += [self.restore(text) if disguised else (text or "").lower() for text, disguised in rows]
-        return restored
+        return [self.restore(text or "") for text in texts.to_pylist()]
 
 
 def word_features(texts: list[str]) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray]]:

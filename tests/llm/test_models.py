@@ -39,6 +39,12 @@ def test_disguised_words_are_restored():
     assert restorer.restore_all(pa.array(disguised)) == ["an idiot", "moron", "stupid", "clown", "idiot the", "book 12", "", "letter"]
 
 
+def test_spaced_words_of_any_alphabet_are_restored():
+    restorer = toxicity.Restorer(toxicity.character_counts(pa.array(["он идиот и дурак", "είναι βλάκας"] * 50)))
+    # Disguised words made up for the test, each alone in its text.
+    assert restorer.restore_all(pa.array(["и д и о т", "β λ ά κ α ς"])) == ["идиот", "βλάκας"]
+
+
 def test_toxic_texts_are_found_plain_and_disguised(spark):
     rng = random.Random(2)
     rows = []
