@@ -34,14 +34,18 @@ STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
-_SIGN = "0-9@$!|+("
+_UNIT = r"(?:[^\W_]|[@$!|+(])"
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGN}])(?:"
-    rf"(?:[^\W\d_]*+[{_SIGN}]++)+[^\W\d_][\w{_SIGN}]*+"  # a sign or digit before a letter
-    r"|[^\W\d_]*?([a-z])\1\1[^\W\d_]*+"  # a letter three times or more
-    r"|[^\W_]([ .*_-])[^\W_](?:\2[^\W_](?![^\W_])){2,}+"  # four single letters or more with the same gap
+    r"(?<![^\W_])(?<![@$!|+(])(?:"
+    rf"{_UNIT}([ .*_-]){_UNIT}(?:\1{_UNIT}(?!{_UNIT})){{2,}}+"  # four single letters or signs or more with the same gap
+    rf"|(?:([^\W\d_])(?!\2))*+{_UNIT}++"  # a word with a sign, a digit or a letter twice in a row
     r")"
 )
+_RUNS = re.compile(r"(?:([^\W\d_])(?!\1))++|(.)\2*+", re.DOTALL)
+#: Numbers, lists of digits, and signs that stand alone are no disguised words.
+_PLAIN = re.compile(r"[$+(]*[0-9]+(?:[ .*_-][0-9]+)*[+!]*|(\W)\1*")
+#: Costs of a letter that is written twice for disguise, and of a sign or digit that stands for itself in a word.
+DOUBLED, LITERAL = 6.0, 8.0
 _CLASSES = 64
 
 
@@ -57,6 +61,7 @@ def _letter_classes() -> np.ndarray:
 
 
 _LETTERS = _letter_classes()
+_LETTER_LIST = _LETTERS.tolist()
 
 
 def character_counts(texts: pa.Array) -> np.ndarray:
@@ -87,53 +92,70 @@ class Restorer:
         singles = pairs.reshape(_CLASSES, _CLASSES, _CLASSES).sum(axis=0)
         expected = (singles + 0.5) / (singles.sum(axis=1, keepdims=True) + 0.5 * _CLASSES)
         smoothed = pairs + 5 * np.tile(expected, (_CLASSES, 1))
-        self._log = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
-        self._read: dict[str, str] = {}
+        self.__setstate__(-np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32).ravel())
+
+    def __getstate__(self) -> np.ndarray:
+        return np.array(self._costs, np.float32)
 
-    def __getstate__(self) -> dict:
-        return {"_log": self._log, "_read": {}}
+    def __setstate__(self, costs: np.ndarray) -> None:
+        # Single items are read much faster from a list than from an array.
+        self._costs: list[float] = costs.tolist()
+        self._read: dict[str, str] = {}
 
     def _readings(self, stretch: str) -> Iterator[list[tuple[str, float]]]:
-        """For each run of equal characters, what it can stand for and the cost of that."""
-        gap = len(stretch) > 2 and not stretch[1].isalnum() and stretch[1] not in STANDS_FOR and stretch[1::2] == stretch[1] * (len(stretch) // 2)
-        for run in re.finditer(r"(.)\1*", stretch, re.DOTALL):
-            sign, n = run[1], len(run[0])
-            if gap and sign == stretch[1]:
+        """For each run of equal characters, or of plain letters, what it can stand for, itself included, and the cost of that."""
+        gap = len(stretch) > 2 and stretch[1] in " .*_-" and stretch[1]
+        for run in _RUNS.finditer(stretch):
+            sign, n = run[2], len(run[0])
+            if gap and sign == gap:
                 yield [("", 0.0), (" ", 3.0)]
-            elif sign.isalpha():
-                yield [(sign, 4.0 if n == 2 else 0.0), *([(sign * 2, 0.0)] if n > 1 else [])]
             elif sign in STANDS_FOR:
-                yield [*((letter * k, 0.0) for letter in STANDS_FOR[sign] for k in range(1, min(n, 2) + 1)), (run[0], 8.0)]
+                punctuation = sign == "!" and run.end() == len(stretch) or sign == "(" and run.start() == 0
+                letters = [(letter * k, DOUBLED if k < n == 2 else 0.0) for letter in STANDS_FOR[sign] for k in range(1, min(n, 2) + 1)]
+                yield [(run[0], 0.0 if punctuation else LITERAL), *letters]
+            elif sign and n > 1 and sign.isalpha():
+                yield [(run[0], 0.0), (sign, DOUBLED if n == 2 else 0.0), *([(sign * 2, 0.0)] if n > 2 else [])]
             else:
                 yield [(run[0], 0.0)]
 
     def restore_stretch(self, stretch: str) -> str:
         """The likeliest reading, by the Viterbi algorithm over the last two letters."""
-        best = {(0, 0): (0.0, "")}
+        if _PLAIN.fullmatch(stretch):
+            return stretch
+        costs = self._costs
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for readings in self._readings(stretch):
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, done) in best.items():
                 for reading, extra in readings:
                     x, y, total = a, b, cost + extra
                     for letter in reading:
-                        z = int(_LETTERS[min(ord(letter), 0xFFFF)])
-                        total -= float(self._log[(x * _CLASSES + y) * _CLASSES + z])
+                        z = _LETTER_LIST[min(ord(letter), 0xFFFF)]
+                        total += costs[(x * _CLASSES + y) * _CLASSES + z]
                         x, y = y, z
                     if (x, y) not in reached or total < reached[x, y][0]:
-                        reached[x, y] = (total, done + reading)
+                        reached[x, y] = (total, (done, reading))
             best = reached
-        return min((cost - float(self._log[(a * _CLASSES + b) * _CLASSES]), done) for (a, b), (cost, done) in best.items())[1]
+        _, done = min(((cost + costs[(a * _CLASSES + b) * _CLASSES], done) for (a, b), (cost, done) in best.items()), key=lambda found: found[0])
+        pieces = []
+        while done:
+            done, piece = done
+            pieces.append(piece)
+        return "".join(reversed(pieces))
 
     def restore(self, text: str) -> str:
         """The lower-cased text with every disguised stretch replaced by its reading."""
 
         def read(match: re.Match) -> str:
             stretch = match[0]
-            if stretch not in self._read:
-                if len(self._read) > 100_000:
-                    self._read.clear()
-                self._read[stretch] = self.restore_stretch(stretch)
-            return self._read[stretch]
+            found = self._read.get(stretch)
+            if found is None:
+                found = self.restore_stretch(stretch)
+                if len(stretch) <= 50:
+                    if len(self._read) > 100_000:
+                        self._read.clear()
+                    self._read[stretch] = found
+            return found
 
         return _DISGUISED.sub(read, text.lower())
 

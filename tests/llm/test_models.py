@@ -45,6 +45,16 @@ def test_spaced_words_of_any_alphabet_are_restored():
     assert restorer.restore_all(pa.array(["и д и о т", "β λ ά κ α ς"])) == ["идиот", "βλάκας"]
 
 
+def test_disguise_at_word_ends_by_repetition_and_with_spaced_signs():
+    texts = ["they hate the idiot and call him an ass", "du bist so blöd", "он идиот и дурак"]
+    restorer = toxicity.Restorer(toxicity.character_counts(pa.array(texts * 50)))
+    # Disguised words made up for the test.
+    disguised = ["a$$", "@$$", "hat3", "idi07", "idiiot", "blööööd", "идииот", "i d ! o t", "1 d i o t", "_1d10t_", "(idi0t!)"]
+    assert restorer.restore_all(pa.array(disguised)) == ["ass", "ass", "hate", "idiot", "idiot", "blöd", "идиот", "idiot", "idiot", "_idiot_", "(idiot!)"]
+    literal = ["call 455 2019", "1 2 3 4", "$5 + 10", "(call him!)", "$$$"]
+    assert restorer.restore_all(pa.array(literal)) == literal
+
+
 def test_toxic_texts_are_found_plain_and_disguised(spark):
     rng = random.Random(2)
     rows = []
