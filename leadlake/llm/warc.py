@@ -23,10 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: The date of a capture whose time is not known.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
-# Comments, elements whose content is no text, and tags; whatever stays open reaches to the end.
+# Comments, empty drawings, elements whose content is no text, and tags; whatever stays open reaches to the end.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?[a-z][a-z0-9-]*)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,

@@ -104,6 +104,12 @@ def test_web_archive_records(spark, tmp_path):
     assert count == 6
 
 
+def test_only_the_content_of_hidden_elements_is_left_out():
+    page = "<p>a<svg title='x>y' /><svg/>b<svg-icon name=i></svg-icon>c<template-card><a href='/d'>d</a></template-card><svg width='1'><path/>no</svg>e<SCRIPT\n>no</SCRIPT>f"
+    text, markup = warc.read_html(page)
+    assert text == "abcdef" and markup["Links"] == [{"path": "A@/href", "url": "/d"}]
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, data_dir, tmp_path):
     tables = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(150)
