@@ -22,8 +22,8 @@ from leadlake.llm.text_hash import mixed, text_slices
 
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 13
-#: The model learns from at most so many texts of each language, of so many languages.
-TRAINING_TEXTS, LANGUAGES = 400, 200
+#: The model learns from at most so many texts of each language.
+TRAINING_TEXTS = 400
 #: Short pieces of the training texts are learned too, so that short texts are known.
 PIECE_CHARACTERS = (12, 40, 150)
 #: A longer text is judged in pieces of so many characters, and each piece counts by its length.
@@ -96,20 +96,32 @@ class LanguageModel:
         return names, scores
 
 
-def fit_kernel_ridge(present: np.ndarray, labels: np.ndarray, languages: list[str]) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nyström landmarks dealt evenly to the languages."""
+def _unpacked(bits: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bits, axis=1).astype(np.float32)
+
+
+def fit_kernel_ridge(bits: np.ndarray, labels: np.ndarray, languages: list[str]) -> LanguageModel:
+    """One-versus-rest kernel ridge regression on Nyström landmarks dealt evenly to the languages.
+
+    The presence of n-grams comes as packed bits, and is unpacked for a few texts at a time.
+    """
     drawn = np.random.default_rng(3).permutation(len(labels))
     each = max(1, LANDMARKS // len(languages))
     chosen = np.concatenate([drawn[labels[drawn] == k][:each] for k in range(len(languages))])
-    landmarks = present[chosen]
+    landmarks = _unpacked(bits[chosen])
     among = kernel(landmarks, landmarks).astype(float)
     values, vectors = np.linalg.eigh(among)
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    x = np.column_stack([kernel(present, landmarks) @ root, np.ones(len(labels))])
-    wanted = np.where(labels[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    balance = (1 / np.maximum(1, np.bincount(labels, minlength=len(languages))))[labels][:, None]
-    ridge = RIDGE * np.diag([*[1.0] * len(landmarks), 1e-6]) / len(languages)
-    solved = np.linalg.solve(x.T @ (x * balance) + ridge, x.T @ (wanted * balance))
+    balance = 1 / np.maximum(1, np.bincount(labels, minlength=len(languages)))
+    among_x = RIDGE * np.diag([*[1.0] * len(landmarks), 1e-6]) / len(languages)
+    with_wanted = np.zeros((len(among_x), len(languages)))
+    for at in range(0, len(labels), 2048):
+        own = labels[at : at + 2048]
+        x = np.column_stack([kernel(_unpacked(bits[at : at + 2048]), landmarks) @ root, np.ones(len(own))])
+        balanced = x * balance[own][:, None]
+        among_x += x.T @ balanced
+        with_wanted += balanced.T @ np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
+    solved = np.linalg.solve(among_x, with_wanted)
     weights = np.vstack([root @ solved[:-1], solved[-1:]])
     return LanguageModel(languages, landmarks.astype(bool), weights.astype(np.float32))
 
@@ -128,28 +140,25 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Fit the model on a bounded sample of texts of known language.
+    """Fit the model on a bounded sample of texts of every known language.
 
     Rows whose text or language is NULL are left out. At most `TRAINING_TEXTS`
-    of each language are used, and of at most the `LANGUAGES` commonest languages.
+    of each language are used.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"))
     known = rows.filter("text is not null and lang is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    # A share of each language that holds a few times the texts needed, then the exact number.
-    shares = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, 4 * TRAINING_TEXTS / r["count"])))) if counts else None
-    if shares is None:
-        return LanguageModel([], np.zeros((0, BUCKETS), bool), np.zeros((1, 0), np.float32))
+    counts = known.groupBy("lang").agg(F.count("*").alias("texts"))
     draw = F.pmod(F.xxhash64("id", F.lit(23)), F.lit(1 << 30)) / float(1 << 30)
-    some = known.withColumn("draw", draw).filter(F.col("draw") <= F.try_element_at(shares, F.col("lang")))
+    # A share of each language that holds a few times the texts needed, then the exact number.
+    some = known.withColumn("draw", draw).join(F.broadcast(counts), "lang").filter(F.col("draw") * F.col("texts") <= 4 * TRAINING_TEXTS)
     some = some.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))).filter(F.col("nth") <= TRAINING_TEXTS)
     found = some.select("lang", "text").mapInArrow(_training_rows, "lang string, bits binary").toPandas()
     languages = sorted(set(found["lang"]))
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), bool), np.zeros((1, 0), np.float32))
     found = found.sort_values(["lang", "bits"])
-    present = np.unpackbits(np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(-1, BUCKETS // 8), axis=1).astype(np.float32)
-    return fit_kernel_ridge(present, np.searchsorted(languages, found["lang"].to_numpy(str)), languages)
+    bits = np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(-1, BUCKETS // 8)
+    return fit_kernel_ridge(bits, np.searchsorted(languages, found["lang"].to_numpy(str)), languages)
 
 
 def _predicted(model: LanguageModel):

@@ -39,6 +39,15 @@ def test_disguised_words_are_restored():
     assert restorer.restore_all(pa.array(disguised)) == ["an idiot", "moron", "stupid", "clown", "idiot the", "book 12", "", "letter"]
 
 
+def test_rare_languages_are_learned_among_many(spark):
+    rng = random.Random(4)
+    # Each invented language has letters of its own; the last ones have the fewest texts.
+    rows = [(f"l{k:03}", "".join(rng.choices([chr(0x4E00 + 8 * k + i) for i in range(6)], k=40))) for k in range(220) for _ in range(4 if k < 200 else 3)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    names, _ = language.fit_languages(docs).predict(pa.array([text for _, text in rows]))
+    assert names == [lang for lang, _ in rows]
+
+
 def test_spaced_words_of_any_alphabet_are_restored():
     restorer = toxicity.Restorer(toxicity.character_counts(pa.array(["он идиот и дурак", "είναι βλάκας"] * 50)))
     # Disguised words made up for the test, each alone in its text.
