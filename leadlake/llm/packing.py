@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 2048
 #: Sequences that are filled side by side.
@@ -37,16 +38,29 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 class TextEncoder:
-    """Byte-pair ids of whole texts, as little-endian 32-bit integers."""
+    """Byte-pair ids of whole texts, as little-endian 32-bit integers.
+
+    The fast encoder gives up on very long runs of white space. Such texts go to
+    the slower one of the same vocabulary, which gives the same ids.
+    """
 
     def __init__(self, folder: str):
+        self._folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, followed by the end-of-document id."""
-        return np.append(self._encoding.encode_to_numpy(text, allowed_special="all"), END_OF_DOCUMENT).astype("<u4").tobytes()
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            ids = self._slower.encode(text, add_special_tokens=False).ids
+        return np.append(ids, END_OF_DOCUMENT).astype("<u4").tobytes()
+
+    @cached_property
+    def _slower(self) -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(self._folder, "byte_bpe_50k.json"))
 
 
 @cache
@@ -95,7 +109,8 @@ def _packed(tokenizer_dir: str | None, capacity: int, sequences: int, id_type: p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_dir or os.environ["TOKENIZER_DIR"])
         first = TaskContext.get().partitionId() << 40
-        docs: dict[int, tuple[object, bytes]] = {}
+        # Name, length, and the ids from a start on, which are still to be packed.
+        docs: dict[int, tuple[object, int, int, bytes]] = {}
         pieces: list[tuple[int, int, int]] = []
         count = tokens = 0
 
@@ -103,10 +118,11 @@ def _packed(tokenizer_dir: str | None, capacity: int, sequences: int, id_type: p
             columns: list[list] = [[] for _ in range(7)]
             ends: dict[int, int] = {}
             for document, start, length, sequence in placed:
-                name, ids = docs[document]
+                name, doc_tokens, held_from, ids = docs[document]
                 offset = ends.get(sequence, 0)
                 ends[sequence] = offset + length
-                values = (name, start, length, len(ids) // 4, first + sequence, offset, ids[4 * start : 4 * (start + length)])
+                at = 4 * (start - held_from)
+                values = (name, start, length, doc_tokens, first + sequence, offset, ids[at : at + 4 * length])
                 for column, value in zip(columns, values, strict=True):
                     column.append(value)
             types = [id_type, *[pa.int64()] * 5, pa.binary()]
@@ -122,16 +138,18 @@ def _packed(tokenizer_dir: str | None, capacity: int, sequences: int, id_type: p
 
         for document, (name, ids) in enumerate(encoded()):
             length = len(ids) // 4
-            docs[document] = (name, ids)
             whole = length // capacity
-            if whole:
-                yield rows([(document, i * capacity, capacity, count + i) for i in range(whole)])
-                count += whole
+            docs[document] = (name, length, 0, ids)
+            for i in range(0, whole, sequences):
+                filled = range(i, min(i + sequences, whole))
+                yield rows([(document, j * capacity, capacity, count + j) for j in filled])
+            count += whole
             if length % capacity:
+                docs[document] = (name, length, whole * capacity, ids[4 * whole * capacity :])
                 pieces.append((document, whole * capacity, length % capacity))
                 tokens += length % capacity
-            elif not pieces:
-                docs.clear()
+            else:
+                del docs[document]
             if tokens >= sequences * capacity:
                 placed, pieces = pack_group(pieces, sequences, capacity)
                 yield rows([(d, s, n, count + at) for d, s, n, at in placed])
@@ -159,7 +177,9 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     `ids` (little-endian 32-bit integers).
 
     A NULL or empty text is a document of its end id alone. Rows with repeated
-    or NULL ids are documents of their own. Other columns are ignored.
+    or NULL ids are documents of their own. Of a very long text, only the tokens
+    behind its last full sequence are held until they are packed. An empty table
+    gives no rows. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,6 +50,35 @@ def test_templates():
             templates.compile_template(wrong)
 
 
+def test_packing_bears_long_blanks_and_odd_rows(spark):
+    blanks = " " * 1_000_000
+    rows = [(1, blanks, 5), (1, "again", 5), (None, "no id", 5)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string, length int").coalesce(1)).collect()
+    ids = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda p: p.start):
+        ids[piece.doc_id, piece.doc_tokens] += piece.ids
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode
+    expected = [[*encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT] for _, text, _ in rows]
+    assert {k: len(v) // 4 for k, v in ids.items()} == {(doc, len(e)): len(e) for (doc, _, _), e in zip(rows, expected, strict=True)}
+    assert np.frombuffer(ids[1, len(expected[0])], "<u4").tolist() == expected[0]
+    assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_packing_holds_only_what_is_left_to_pack(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batches = (pa.RecordBatch.from_pydict({"id": [i], "text": ["a b c " * 100_000]}) for i in range(40))
+    packed = packing._packed(None, packing.SEQUENCE_TOKENS, packing.GROUP_SEQUENCES, pa.int64())(batches)
+    next(packed)
+    tracemalloc.start()
+    held = []
+    for rows in packed:
+        del rows
+        held.append(tracemalloc.get_traced_memory()[0])
+    tracemalloc.stop()
+    # One document has 1.2 MB of ids.
+    assert max(held) < 8e6
+
+
 def test_packing_keeps_every_token_once(spark):
     rows = list(enumerate(TEXTS * 20))
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), sequence_tokens=256).collect()
