@@ -4,8 +4,9 @@ A window is `WINDOW_WORDS` consecutive words of a benchmark item; an item with
 fewer words is one window. In every run of `WINDOW_WORDS` words, winnowing keeps
 the smallest hash of `GRAM_WORDS` consecutive words. Equal runs keep equal
 fingerprints, so a document that shares a whole window also shares its
-fingerprint: nothing of that length can be missed. Where fingerprints meet, the
-hit is extended to the whole windows that chose it, which are joined exactly.
+fingerprint: nothing of that length can be missed. The fingerprints of both sides
+are joined. Each hit is then extended to the runs of words that chose it, and those
+that are windows of the benchmark are confirmed.
 """
 
 from __future__ import annotations
@@ -85,7 +86,8 @@ def _hits(bitmap: np.ndarray, short_lengths: list[int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, found = [], {"row": [], "start": [], "words": [], "window": []}
+            counts = []
+            found: dict[str, list[np.ndarray]] = {name: [] for name in ("row", "fingerprint", "start", "words", "runs", "windows")}
             for row, end, raw, offsets in text_slices(batch.column("text")):
                 hashes, bounds = word_hashes(raw, offsets, ALPHANUMERIC_WORDS)
                 counts.append(np.diff(bounds))
@@ -93,19 +95,27 @@ def _hits(bitmap: np.ndarray, short_lengths: list[int]):
                     windows = window_hashes(hashes, length)
                     prints = winnowed(hashes) if length == WINDOW_WORDS else windows
                     starts = np.flatnonzero(present(prints) & _whole_windows(bounds, length, len(prints)))
+                    if not len(starts):
+                        continue
                     rows = np.searchsorted(bounds, starts, "right") - 1
-                    found["row"].append(rows + row)
-                    found["start"].append(starts - bounds[rows])
-                    found["words"].append(np.full(len(starts), length))
-                    found["window"].append(windows[starts].view(np.int64))
+                    chosen = prints[starts]
+                    # Neighbouring runs of a text that chose the same fingerprint are one hit.
+                    new = np.ones(len(starts), bool)
+                    new[1:] = (np.diff(starts) != 1) | (np.diff(rows) != 0) | (chosen[1:] != chosen[:-1])
+                    heads = np.flatnonzero(new)
+                    found["row"].append(rows[heads] + row)
+                    found["fingerprint"].append(chosen[heads].view(np.int64))
+                    found["start"].append(starts[heads] - bounds[rows[heads]])
+                    found["words"].append(np.full(len(heads), length))
+                    found["runs"].append(np.diff(heads, append=len(starts)))
+                    found["windows"].append(windows[starts].view(np.int64))
             joined = {k: np.concatenate([np.zeros(0, np.int64), *v]) for k, v in found.items()}
-            order = np.argsort(joined.pop("row"), kind="stable")
-            per_row = np.bincount(np.concatenate([np.zeros(0, np.int64), *found["row"]]), minlength=len(batch))
+            runs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(joined["runs"])]), pa.int32()), pa.array(joined["windows"]))
             hits = pa.StructArray.from_arrays(
-                [pa.array(joined["start"][order], pa.int32()), pa.array(joined["words"][order], pa.int32()), pa.array(joined["window"][order], pa.int64())],
-                ["start", "words", "window"],
-            )
-            ends = np.concatenate([[0], np.cumsum(per_row)])
+                [pa.array(joined["fingerprint"]), pa.array(joined["start"], pa.int32()), pa.array(joined["words"], pa.int32()), runs],
+                ["fingerprint", "start", "words", "windows"],
+            ).take(pa.array(np.argsort(joined["row"], kind="stable")))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(joined["row"], minlength=len(batch)))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("same"), pa.array(np.concatenate([np.zeros(0, np.int64), *counts])), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), hits)],
                 ["id", "same", "n_words", "hits"],
@@ -124,22 +134,28 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     NULL and wordless texts have no words and are never contaminated. Repeated
     rows each get a row. Benchmark rows without words are ignored; an item
-    without an id counts for `n_hit` but is not listed. Other columns are ignored.
+    without an id counts for `n_hit` but is not listed. A very long text is searched
+    whole. Other columns are ignored.
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
     schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, words int, window long, fingerprint long"
-    windows = items.mapInArrow(_benchmark_windows, schema).distinct().checkpoint()
+    windows = items.mapInArrow(_benchmark_windows, schema).groupBy("fingerprint", "words", "window")
+    windows = windows.agg(F.array_sort(F.collect_set("item_id")).alias("items")).checkpoint()
     short = [r[0] for r in windows.filter(F.col("words") < WINDOW_WORDS).select("words").distinct().collect()]
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     texts = texts.withColumn("same", F.xxhash64("id", "text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, same long, n_words long, hits array<struct<start:int,words:int,window:long>>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, same long, n_words long, hits array<struct<fingerprint:long,start:int,words:int,windows:array<long>>>"
     described = texts.mapInArrow(_hits(_bitmap(windows), sorted(short)), schema).checkpoint()
 
     hits = described.filter(F.size("hits") > 0).select("same", F.inline("hits"))
-    met = hits.join(windows.select("item_id", "words", "window").distinct(), ["words", "window"])
-    spans = met.groupBy("same").agg(
-        F.array_sort(F.collect_set(F.struct("start", "words"))).alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items")
+    met = hits.join(windows.select("fingerprint", "words").distinct(), ["fingerprint", "words"])
+    extended = met.select("same", "fingerprint", "words", "start", F.posexplode("windows").alias("further", "window"))
+    confirmed = extended.join(windows, ["fingerprint", "words", "window"])
+    # Windows of one passage mostly come from the same items, so equal lists are kept once.
+    spans = confirmed.groupBy("same").agg(
+        F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("further")).alias("start"), "words"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     covered = F.aggregate(
         "spans",

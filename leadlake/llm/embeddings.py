@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm.graph import smallest_ids, spanning_links
+from leadlake.llm.graph import join_counted, smallest_ids, spanning_links
 
 #: Centres are fitted on so many vectors, or fewer if these take more than so many bytes.
 SAMPLE_VECTORS, SAMPLE_BYTES = 20_000, 64 << 20
@@ -194,11 +194,14 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     counts = found.filter("n > 0").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     known = units.select("node", "copies").join(nodes.select("node", "first_id"), "node")
     groups = smallest_ids(known, found.filter("a <> b").select("a", "b")).join(units.select("node", "copies"), "node").join(counts, "node", "left")
-    result = rows.select("id", "node").join(groups, "node", "left")
+    every = nodes.select("node", F.col("copies").alias("n")).join(groups.withColumnRenamed("n", "near"), "node", "left").checkpoint()
+    present = F.coalesce(F.size("vector") > 0, F.lit(False))
+    absent = rows.filter(~present).select("id", "node", *(F.lit(None).cast(every.schema[c].dataType).alias(c) for c in every.columns if c not in ("node", "n")))
+    result = join_counted(rows.filter(present).select("id", "node"), every, "node").unionByName(absent)
     component = F.when(F.col("copies").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return result.select(
         F.col("id").alias(id_column),
-        F.coalesce(F.coalesce("n", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.coalesce("near", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"),
     )

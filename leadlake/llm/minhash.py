@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm.graph import smallest_ids, spanning_links
+from leadlake.llm.graph import join_counted, smallest_ids, spanning_links
 from leadlake.llm.text_hash import WHITE_SPACE_WORDS, mixed, text_slices, window_hashes, word_hashes
 
 PERMUTATIONS = 75
@@ -166,15 +166,14 @@ def _blocks(members: DataFrame) -> DataFrame:
     block is dealt into parts by a hash, and every two parts form a block, so
     all members still meet and no block grows with the bucket.
     """
-    members = members.repartition("bucket")
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.sum(F.xxhash64("node") % (1 << 40)).alias("who")
     )
     kept = buckets.filter("n > 1").groupBy("n", "shingles", "who").agg(F.min("bucket").alias("bucket"))
     parts = F.ceil(F.greatest(F.col("n") * 2 / BLOCK_DOCUMENTS, F.col("shingles") * 2 / BLOCK_SHINGLES)).cast("int")
-    kept = kept.select("bucket", F.when((F.col("n") <= BLOCK_DOCUMENTS) & (F.col("shingles") <= BLOCK_SHINGLES), 1).otherwise(parts).alias("parts"))
+    kept = kept.select("bucket", "n", F.when((F.col("n") <= BLOCK_DOCUMENTS) & (F.col("shingles") <= BLOCK_SHINGLES), 1).otherwise(parts).alias("parts")).checkpoint()
     part = F.pmod(F.xxhash64("node", F.lit(7)), F.col("parts")).cast("int")
-    dealt = members.join(kept, "bucket").select("bucket", "node", "parts", part.alias("part"))
+    dealt = join_counted(members, kept, "bucket").select("bucket", "node", "parts", part.alias("part"))
     other: Column = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != F.col("part"))))
     met = dealt.select("bucket", "node", "part", other.alias("other"))
     return met.select(F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
@@ -199,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = docs.mapInArrow(_described(shingle_words), schema).checkpoint()
 
     nodes = described.filter("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("bands").alias("bands")
+        F.min("id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("bands").alias("bands"), F.count("*").alias("n")
     ).checkpoint()
     members = nodes.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
     blocks = _blocks(members).checkpoint()
@@ -210,7 +209,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gathered = blocks.join(sets, "node").repartition("block").sortWithinPartitions("block")
     links = gathered.mapInArrow(_linked(similarity_percent), "a long, b long")
 
-    result = described.drop("bands").join(smallest_ids(nodes, links), "node", "left")
+    named = smallest_ids(nodes, links).join(nodes.select("node", "n"), "node").checkpoint()
+    rows = described.select("id", "n_shingles", "node")
+    result = join_counted(rows.filter("node is not null"), named, "node").unionByName(
+        rows.filter("node is null").withColumn("component_id", F.lit(None).cast(rows.schema["id"].dataType))
+    )
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return result.select(
         F.col("id").alias(id_column),

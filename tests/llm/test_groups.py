@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from leadlake.llm import decontaminate, embeddings, minhash
+from leadlake.llm import decontaminate, embeddings, graph, minhash
 from leadlake.llm.graph import connected_components, spanning_links
 
 DOCS = "doc_id long, text string, bands string"
@@ -141,3 +141,23 @@ def test_benchmark_overlap_matches_a_search_of_every_window(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in rows} == want | {99: (0, 0, [], False)}
     assert decontaminate.benchmark_overlap(texts, benchmark.limit(0)).filter("n_hit > 0").count() == 0
     assert decontaminate.benchmark_overlap(texts.limit(0), benchmark).count() == 0
+
+
+def test_a_window_of_many_items_and_repeated_documents(spark):
+    """One prompt line that a thousand items share, and texts that are given twice or very long."""
+    prompt = " ".join(VOCABULARY[:14])
+    benchmark = spark.createDataFrame([(f"i{i}", f"{prompt} only{i}") for i in range(1000)], "item_id string, text string")
+    long_text = "w299 " * 400_000 + prompt
+    rows = [(1, prompt), (1, prompt), (2, long_text), (3, prompt[:-4])]
+    found = decontaminate.benchmark_overlap(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    got = sorted((r.doc_id, r.n_words, r.n_hit, len(r["items"]), r.contaminated) for r in found)
+    assert got == [(1, 14, 14, 1000, True), (1, 14, 14, 1000, True), (2, 400_014, 14, 1000, False), (3, 13, 13, 1000, True)]
+
+
+@pytest.mark.parametrize("frequent_one_in", [1, 50])
+def test_components_with_frequent_nodes(spark, monkeypatch, frequent_one_in):
+    """A node with very many links on both sides, whichever way its rows are joined."""
+    monkeypatch.setattr(graph, "FREQUENT_ONE_IN", frequent_one_in)
+    links = [(500, i) for i in range(1, 1000, 2)] + [(i, i + 1) for i in range(2000, 2010)]
+    roots = {r.node: r.root for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert roots == {i: 1 for i in [500, *range(3, 1000, 2)]} | {i: 2000 for i in range(2001, 2011)}
