@@ -34,11 +34,13 @@ def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in present.items()}) if present else df
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the smallest by ``order`` (ascending, NULLs last).
 
     All NULL keys form one group. Columns not in ``order`` break remaining ties,
-    so the kept row never depends on input order or partitioning.
+    so the kept row never depends on input order or partitioning. ``columns`` names
+    those wanted, all by default. The smallest row begins with the smallest leading
+    columns, so those behind the last one wanted are not read.
 
     The grouped ``min`` over a struct runs partially on every map task before the
     shuffle, so a hot key (a bot lead or the NULL key holding a large share of
@@ -47,12 +49,13 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     ranked = list(order) + [c for c in rest if c not in order]
+    columns = df.columns if columns is None else list(columns)
+    ranked = ranked[: max((ranked.index(c) + 1 for c in columns if c not in keys), default=1)]
     fields = []
     for i, c in enumerate(ranked):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
-    picked = {c: F.col(f"best.v{ranked.index(c)}").alias(c) for c in rest}
-    return best.select(*[F.col(c) if c in keys else picked[c] for c in df.columns])
+    return best.select(*[F.col(c) if c in keys else F.col(f"best.v{ranked.index(c)}").alias(c) for c in columns])
 
 
 def dedup_by_composite_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -68,15 +71,17 @@ def drop_null_event_time(df: DataFrame, event: str) -> DataFrame:
     return df.filter(F.col(event).isNotNull())
 
 
-def normalize_feed(scanned: DataFrame, feed: Feed) -> DataFrame:
+def normalize_feed(scanned: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
     """The clean route's cleaning of one strictly scanned feed.
 
     In order: trim text and blank to NULL, lower-case labels, fill defaults,
     keep one row per key (earliest event, fixed tie-break), and only then drop
-    the kept row when its event time is NULL.
+    the kept row when its event time is NULL. ``columns`` names those wanted, all by
+    default.
     """
     df = trim_blank_to_null(scanned, feed.text_columns)
     df = lowercase_columns(df, feed.lowercase)
     df = fill_defaults(df, feed.defaults)
-    df = dedup_by_key(df, feed.key, feed.order)
-    return drop_null_event_time(df, feed.event)
+    columns = feed.columns if columns is None else columns
+    df = dedup_by_key(df, feed.key, feed.order, list(dict.fromkeys([*columns, feed.event])))
+    return drop_null_event_time(df, feed.event).select(*columns)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -129,17 +130,24 @@ def export_delimited(df: DataFrame, folder: str, *, order_by: Sequence[str] = ()
     the task that writes it sorts them.
     """
     lines = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by]) if order_by else df
-    lines.select(F.concat_ws(",", *[_field(c) for c in df.columns]).alias("line")).write.mode("overwrite").text(folder)
+    lines.select(F.concat_ws(",", *[_field(c) for c in df.columns]).alias("line")).write.mode("overwrite").option("lineSep", "\n").text(folder)
 
 
 def read_delimited_export(spark, folder: str, ddl: str) -> DataFrame:
-    """Read an export written by ``export_delimited`` back with the same conventions."""
-    return (
-        spark.read.schema(ddl)
-        .option("header", False)
-        .option("nullValue", "\\N")
-        .option("quote", '"')
-        .option("escape", "\\")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(folder)
-    )
+    """Read an export written by ``export_delimited`` back, with at most one text column.
+
+    Numbers and dates hold no comma, so they are taken from both ends of a line,
+    and all between them is the text. Every text without a line break comes back
+    as it was, but for ``\\N``, which the format cannot tell from NULL.
+    """
+    fields = StructType.fromDDL(ddl).fields
+    if sum(isinstance(f.dataType, StringType) for f in fields) > 1:
+        raise ValueError("an export with several text columns cannot be told apart")
+    line = "(?s)^" + ",".join("(.*)" if isinstance(f.dataType, StringType) else "([^,]*)" for f in fields) + "$"
+    columns = []
+    for i, field in enumerate(fields, 1):
+        cell = F.regexp_extract("value", line, i)
+        inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('\\"'), F.lit('"'))
+        value = F.when(cell.startswith('"'), inner).otherwise(cell)
+        columns.append(F.when(cell != "\\N", value).cast(field.dataType).alias(field.name))
+    return spark.read.option("lineSep", "\n").text(folder).select(*columns)

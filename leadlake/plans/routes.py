@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from leadlake.feeds import Feed
@@ -15,9 +17,12 @@ from leadlake.operators.clean import normalize_feed
 from leadlake.operators.scan import raw_scan, strict_scan, typed_scan
 
 
-def clean_rows(cells: DataFrame, feed: Feed) -> DataFrame:
-    """Strict scan followed by the feed's cleaning: one row per key, event time present."""
-    return normalize_feed(strict_scan(cells, feed), feed)
+def clean_rows(cells: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
+    """Strict scan followed by the feed's cleaning: one row per key, event time present.
+
+    A job that names the ``columns`` it needs reads and shuffles fewer.
+    """
+    return normalize_feed(strict_scan(cells, feed), feed, columns)
 
 
 def clean_rows_with_calendar(cells: DataFrame, feed: Feed) -> DataFrame:

@@ -15,7 +15,7 @@ Both skip exactly the first line of every file and never infer a schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.feeds import Feed
@@ -27,31 +27,45 @@ def _src_file(feed: Feed) -> F.Column:
     return F.concat(F.lit(f"{feed.name}/"), F.col("_metadata.file_name"))
 
 
-def read_landing_cells(
-    spark: SparkSession, landing_root: str, feed: Feed, *, line_breaks: bool = True, with_source: bool = True
-) -> DataFrame:
+def _feed_folder(landing_root: str, feed: Feed) -> str:
+    return f"{landing_root.rstrip('/')}/{feed.name}"
+
+
+def _csv_files(spark: SparkSession, feed: Feed, **options: object) -> DataFrameReader:
+    """A reader of a feed's landing files, its columns as text."""
+    shared = {"header": True, "mode": "PERMISSIVE", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    return spark.read.schema(feed.ddl(text=True)).options(**shared, **options)
+
+
+def files_with_line_breaks(spark: SparkSession, landing_root: str, feed: Feed) -> list[str]:
+    """The landing files of a feed that can hold a quoted cell with a line break.
+
+    Doubled quotes inside a cell keep a line's number of quotes even, so only a
+    line on which a cell is left open, or a stray quote, makes it odd. Lines are
+    only counted, and large files are cut across many tasks.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(_feed_folder(landing_root, feed))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return [r[0] for r in lines.filter(quotes % 2 == 1).select("_metadata.file_path").distinct().collect()]
+
+
+def read_landing_cells(spark: SparkSession, landing_root: str, feed: Feed, *, with_source: bool = True) -> DataFrame:
     """Quote-aware all-text read of a feed folder, plus ``src_file``.
 
-    Quoted cells may hold commas, doubled quotes and, with ``line_breaks``,
-    line breaks. An empty field reads as NULL. Malformed lines are kept
-    (PERMISSIVE). A reader that honours quoted line breaks cannot cut a file
-    into splits, so each file is one task; feeds known to hold no line breaks
-    in cells can pass ``line_breaks=False`` to split large files across tasks.
-    ``with_source=False`` leaves out ``src_file`` (and the file metadata read
-    for it).
+    Quoted cells may hold commas, doubled quotes and line breaks. An empty field
+    reads as NULL. Malformed lines are kept (PERMISSIVE). A file with line breaks
+    in cells is read as a whole by one task; all others are cut across many.
+    ``with_source=False`` leaves out ``src_file``.
     """
-    df = (
-        spark.read.schema(feed.ddl(text=True))
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", line_breaks)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(f"{landing_root.rstrip('/')}/{feed.name}")
-    )
-    return df.select(_src_file(feed).alias("src_file"), *feed.columns) if with_source else df
+    columns = [_src_file(feed).alias("src_file"), *feed.columns] if with_source else feed.columns
+    folder = _feed_folder(landing_root, feed)
+    whole_files = files_with_line_breaks(spark, landing_root, feed)
+    by_line = _csv_files(spark, feed, quote='"', escape='"').csv(folder)
+    if not whole_files:
+        return by_line.select(*columns)
+    in_whole_file = F.col("_metadata.file_path").isin(whole_files)
+    whole = _csv_files(spark, feed, quote='"', escape='"', multiLine=True).csv(folder)
+    return by_line.filter(~in_whole_file).select(*columns).unionByName(whole.filter(in_whole_file).select(*columns))
 
 
 def read_landing_fields(spark: SparkSession, landing_root: str, feed: Feed, *, with_source: bool = True) -> DataFrame:
@@ -61,15 +75,7 @@ def read_landing_fields(spark: SparkSession, landing_root: str, feed: Feed, *, w
     empty fields are NULL. The read is line-based and splittable, so large
     files are cut across many tasks.
     """
-    df = (
-        spark.read.schema(feed.ddl(text=True))
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("quote", "")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .csv(f"{landing_root.rstrip('/')}/{feed.name}")
-    )
+    df = _csv_files(spark, feed, quote="").csv(_feed_folder(landing_root, feed))
     return df.select(_src_file(feed).alias("src_file"), *feed.columns) if with_source else df
 
 
@@ -105,11 +111,8 @@ def landed_from(cells: DataFrame, landing_files: DataFrame, cutoff) -> DataFrame
 
 
 def csv_quoted_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
-    """Quote-aware all-text landing table of a feed; every data line kept.
-
-    Read line by line, so that large files are cut across many tasks.
-    """
-    return read_landing_cells(spark, landing_root, feed, line_breaks=False)
+    """Quote-aware all-text landing table of a feed; every record kept."""
+    return read_landing_cells(spark, landing_root, feed)
 
 
 def csv_delimited_scan(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:

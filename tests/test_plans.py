@@ -22,6 +22,11 @@ def test_projection_is_pruned_at_the_scan(spark, data_dir):
     assert "ReadSchema: struct<campaign:string>" in plan
 
 
+def test_the_report_reads_two_message_columns(spark, data_dir):
+    plan = _plan(jobs.daily_summary_clean(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<msg_id:string,msg_ts:string>" in plan
+
+
 def test_day_filter_prunes_partitions(spark, data_dir):
     root = f"{spark.sparkContext.getCheckpointDir()}/plan-check"
     loads.full_load(jobs.read_cells(spark, f"{data_dir}/sf0.001", LEADS), LEADS, root)
