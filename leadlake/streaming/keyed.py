@@ -1,32 +1,41 @@
-"""Keyed clean tables that grow by the best rows of each batch.
+"""Keyed clean tables whose best row per key lives in the stream's state store.
 
-Per key, the clean result is the smallest candidate row (by the clean route's
-ordering). A batch therefore only adds its own smallest row per key, in a
-folder named by the batch number; the smallest row over all folders is the
-current one. Nothing stored is rewritten, and a batch that runs again replaces
-its own folder, so it cannot count twice.
+Per key, the clean result is the smallest candidate row by the clean route's
+ordering. The state store holds that row, so a micro-batch learns from the store
+alone which rows it replaces: it gives out each row that leaves the clean table
+(``sign`` -1) and each that enters it (``sign`` 1), and reads nothing stored.
+Rows that enter are kept in a folder named by the batch number; a batch that runs
+again starts from the same state and replaces its own folder.
 
-Rows whose event time is NULL are stored too, as a later file can still replace
-them; readers of the clean result drop them.
+Rows whose event time is NULL count too, as a later file can still replace them;
+readers of the clean result drop them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from leadlake.feeds import Feed
 from leadlake.operators.clean import dedup_by_key, fill_defaults, lowercase_columns, trim_blank_to_null
 from leadlake.operators.scan import strict_scan
 from leadlake.session import path_exists
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_HELD = "texts array<string>, amount double"
+_CHANGES = f"_feed string, _file string, keys array<string>, {_HELD}, sign int"
 
-def candidates(cells: DataFrame, feed: Feed) -> DataFrame:
+
+def candidates(cells: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean-route rows before de-duplication: strict scan, trim, labels, defaults."""
-    scanned = strict_scan(cells, feed)
+    scanned = strict_scan(cells, feed, keep=keep)
     return fill_defaults(lowercase_columns(trim_blank_to_null(scanned, feed.text_columns), feed.lowercase), feed.defaults)
 
 
@@ -43,6 +52,79 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).option("basePath", path).parquet(path)
 
 
+def _as_text(feed: Feed, column: str) -> Column:
+    """A text, time or day as text that sorts like it."""
+    if feed.kind(column) == "timestamp":
+        # Shifted to be positive, so that all have 20 digits.
+        return F.lpad((F.unix_micros(column) + F.lit(10**18)).cast("string"), 20, "0")
+    return F.col(column).cast("string")
+
+
+def _from_text(feed: Feed, column: str, text: Column) -> Column:
+    if feed.kind(column) == "timestamp":
+        return F.timestamp_micros(text.cast("long") - F.lit(10**18))
+    return text.cast(feed.kind(column))
+
+
+def _uniform(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of any feed in one shape: keys, texts in ranking order, then the amount that ranks last."""
+    texts = [_as_text(feed, c) for c in feed.order if feed.kind(c) != "double"]
+    amounts = [F.col(c) for c in feed.order if feed.kind(c) == "double"] or [F.lit(None).cast("double")]
+    keys = F.array(*[_as_text(feed, c) for c in feed.key])
+    return rows.select(F.lit(feed.name).alias("_feed"), "_file", keys.alias("keys"), F.array(*texts).cast("array<string>").alias("texts"), amounts[0].alias("amount"))
+
+
+def changed_rows(changes: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows of one feed among the changes of a batch, with their ``sign``."""
+    texts = [c for c in feed.order if feed.kind(c) != "double"]
+    values = {c: _from_text(feed, c, F.col("keys")[i]) for i, c in enumerate(feed.key)}
+    values |= {c: _from_text(feed, c, F.col("texts")[i]) for i, c in enumerate(texts)}
+    values |= {c: F.col("amount") for c in feed.order if feed.kind(c) == "double"}
+    return changes.filter(F.col("_feed") == feed.name).select(*[values[c].alias(c) for c in feed.columns], "sign")
+
+
+def _rank(texts: list[str | None], amount: float | None) -> tuple:
+    """Orders rows by their values, each ascending with NULL last."""
+    return tuple((t is None, t or "") for t in texts), amount is None, amount or 0.0
+
+
+class BestRow(StatefulProcessor):
+    """Holds the smallest row of a key, and tells when another one takes its place."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._best = handle.getValueState("best", _HELD)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:  # the names are Spark's
+        best = min(rows, key=lambda row: (*_rank(row.texts, row.amount), row._file))
+        held = self._best.get()
+        if held is not None and _rank(*held) <= _rank(best.texts, best.amount):
+            return
+        self._best.update((best.texts, best.amount))
+        if held is not None:
+            yield Row(_feed=key[0], _file=best._file, keys=key[1], texts=held[0], amount=held[1], sign=-1)
+        yield Row(_feed=key[0], _file=best._file, keys=key[1], texts=best.texts, amount=best.amount, sign=1)
+
+    def close(self) -> None:
+        pass
+
+
+def keyed_changes(cells_by_feed: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """The rows that leave and enter the clean tables as landed cells stream in; ``changed_rows`` reads them."""
+    rows = reduce(DataFrame.unionByName, [_uniform(candidates(cells, feed, ("_file",)), feed) for feed, cells in cells_by_feed])
+    return rows.groupBy("_feed", "keys").transformWithState(BestRow(), _CHANGES, "Update", "None")
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, whatever the session's setting."""
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A keyed clean table of one feed at ``path``."""
@@ -51,32 +133,15 @@ class KeyedTable:
     path: str
     feed: Feed
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store the smallest candidate of each key in a batch."""
-        write_batch(dedup_by_key(rows.select(*self.feed.columns), self.feed.key, self.feed.order), self.path, batch)
+    def add(self, changes: DataFrame, batch: int) -> None:
+        """Store the rows that enter the table with a batch; those they replace are larger and need no mark."""
+        write_batch(changes.filter("sign = 1").drop("sign"), self.path, batch)
 
     def read(self) -> DataFrame:
-        """The smallest rows of every batch."""
+        """Every row that entered the table, with its batch."""
         return read_batches(self.spark, self.path, self.feed.ddl())
 
     def current(self) -> DataFrame:
         """The clean result: one row per key, rows without an event time removed."""
         best = dedup_by_key(self.read().select(*self.feed.columns), self.feed.key, self.feed.order)
         return best.filter(F.col(self.feed.event).isNotNull())
-
-    def before_and_after(self, batch: int, columns: Sequence[str]) -> DataFrame:
-        """The current row of each key of a batch, without the batch (``sign`` -1) and with it (1).
-
-        ``columns`` are the ordering columns wanted. The smallest row begins with the smallest leading
-        columns, so those behind the last wanted one are not read. Stored rows are one per key and
-        batch, so no key is hot in the join.
-        """
-        order = self.feed.order[: 1 + max(self.feed.order.index(c) for c in columns)]
-        keys = self.feed.key
-        rows = self.read().select(*keys, *order, "batch")
-        new = rows.filter(F.col("batch") == batch).drop("batch")
-        touched = new.select(*[F.col(k).alias(f"touched_{k}") for k in keys])
-        same_key = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys]
-        old = rows.filter(F.col("batch") < batch).drop("batch").join(touched, same_key, "left_semi")
-        both = old.withColumn("sign", F.lit(-1)).unionByName(old.unionByName(new).withColumn("sign", F.lit(1)))
-        return dedup_by_key(both, [*keys, "sign"], order).select(*columns, "sign")

@@ -1,75 +1,104 @@
-"""A streamed batch changes only what its rows concern, and running it again changes nothing."""
+"""Files that arrive one after another change only what their rows concern, and a batch that runs again changes nothing."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from leadlake.feeds import ADS_SPEND, LEADS, MESSAGES
+from leadlake.feeds import ADS_SPEND, FEEDS, LEADS, MESSAGES
 from leadlake.streaming import jobs as streaming
 from leadlake.streaming.effects import late_file_effect
+from leadlake.streaming.keyed import KeyedTable
 from tests.cells import LEADS_ROWS, MESSAGES_ROWS, SPEND_ROWS
 
-ALL = (LEADS, MESSAGES, ADS_SPEND)
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+# The report of the made-up rows, worked out by hand.
+FIRST = [(D1, "alpha", 10.0, 1, 2), (D1, "beta", 0.0, 0, 2), (D2, None, 7.0, 0, 0), (D2, "beta", -5.0, 1, 0)]
+
+
+class Landing:
+    """A landing area in a folder of the test, and the report stream that watches it."""
+
+    def __init__(self, spark, root):
+        self.spark, self.root, self.files = spark, root, 0
+
+    def land(self, **rows_by_feed):
+        """Write one file per feed, let the stream take them as one batch, and return its state."""
+        for name, rows in rows_by_feed.items():
+            folder = self.root / "landing" / name
+            folder.mkdir(parents=True, exist_ok=True)
+            self.files += 1
+            with open(folder / f"{self.files}.csv", "w", encoding="utf-8", newline="") as file:
+                csv.writer(file).writerows([FEEDS[name].columns, *rows])
+        return self.run()
 
+    def run(self):
+        feeds = ["leads", "messages", "ads_spend"]
+        return streaming.run_stream(self.spark, str(self.root / "landing"), str(self.root / "lake"), str(self.root / "ckpt"), feeds, report=True, files_per_batch=10)
 
-def _batch(spark, **rows_by_feed):
-    """A micro-batch as the file stream gives it: cells by position, and the feed and file of each row."""
-    rows = [(*row, *[None] * (6 - len(row)), feed, f"{feed}/1.csv") for feed, rows in rows_by_feed.items() for row in rows]
-    return spark.createDataFrame(rows, "c0 string, c1 string, c2 string, c3 string, c4 string, c5 string, _feed string, _file string")
+    def forget_last_commit(self):
+        """As if the stream had died after a batch was applied and before that was noted."""
+        commits = self.root / "ckpt" / "commits"
+        last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+        os.remove(commits / str(last))
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.fixture
-def state(spark, tmp_path):
-    state = streaming.StreamState(spark, str(tmp_path / "lake"))
-    first = _batch(spark, leads=LEADS_ROWS, messages=MESSAGES_ROWS, ads_spend=SPEND_ROWS)
-    streaming.apply_batch(state, first, 0, ALL, report=True)
-    return state
+def landing(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    landing.land(leads=LEADS_ROWS, messages=MESSAGES_ROWS, ads_spend=SPEND_ROWS)
+    return landing
 
 
 def _report(state):
     return [tuple(r) for r in streaming.daily_report(state).collect()]
 
 
-# The report of the made-up rows, worked out by hand.
-FIRST = [(D1, "alpha", 10.0, 1, 2), (D1, "beta", 0.0, 0, 2), (D2, None, 7.0, 0, 0), (D2, "beta", -5.0, 1, 0)]
-
-
-def test_one_lead_changes_its_old_and_new_day_only(spark, state, monkeypatch):
-    assert _report(state) == FIRST
+def test_one_lead_changes_its_old_and_new_day_only(landing, monkeypatch):
+    assert _report(landing.run()) == FIRST
     rewritten = []
     original = streaming._rewrite_report_days
     monkeypatch.setattr(streaming, "_rewrite_report_days", lambda s, days: rewritten.append(set(days)) or original(s, days))
-    earlier = _batch(spark, leads=[("L2", "2024-01-01T08:00:00Z", "chat", "ads", "beta")])
-    for _ in range(2):  # the second time as after a crash
-        streaming.apply_batch(state, earlier, 1, ALL, report=True)
-        assert _report(state) == [FIRST[0], (D1, "beta", 0.0, 1, 2), FIRST[2], (D2, "beta", -5.0, 0, 0)]
-    later = _batch(spark, leads=[("L2", "2024-01-03T08:00:00Z", "chat", "ads", "beta")])
-    streaming.apply_batch(state, later, 2, ALL, report=True)
-    assert rewritten == [{D1, D2}, {D1, D2}, set()]
+    moved = [FIRST[0], (D1, "beta", 0.0, 1, 2), FIRST[2], (D2, "beta", -5.0, 0, 0)]
+    assert _report(landing.land(leads=[("L2", "2024-01-01T08:00:00Z", "chat", "ads", "beta")])) == moved
+    landing.forget_last_commit()
+    state = landing.run()
+    assert _report(state) == moved and rewritten == [{D1, D2}, {D1, D2}]
     assert state.keyed(LEADS).read().filter("batch = 1").count() == 1
+    # A later row of the same lead changes nothing.
+    assert _report(landing.land(leads=[("L2", "2024-01-03T08:00:00Z", "chat", "ads", "beta")])) == moved
+    assert len(rewritten) == 2
 
 
-def test_repeated_messages_and_null_keys_count_once(spark, state):
+def test_repeated_messages_and_null_keys_count_once(landing, monkeypatch):
     # A NULL key is one key; its row on the second day is replaced by the one on the first.
     more = [("", "L9", "web", "2024-01-02T10:00:00Z", "lead"), ("M3", "L2", "chat", "2024-01-02T11:00:00Z", "lead")]
-    streaming.apply_batch(state, _batch(spark, messages=MESSAGES_ROWS + more), 1, ALL, report=True)
+
+    def nothing_stored(table):
+        raise AssertionError(f"read {table.path}")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "read", nothing_stored)
+        patched.setattr(streaming, "_rewrite_report_days", lambda state, days: None)
+        state = landing.land(messages=MESSAGES_ROWS + more)
     assert {tuple(r) for r in streaming.messages_by_day(state).collect()} == {(D1, 2), (D2, 2)}
-    streaming.apply_batch(state, _batch(spark, messages=[("", "L9", "web", "2024-01-01T10:00:00Z", "lead")]), 2, ALL, report=True)
+    state = landing.land(messages=[("", "L9", "web", "2024-01-01T10:00:00Z", "lead")])
     assert {tuple(r) for r in streaming.messages_by_day(state).collect()} == {(D1, 3), (D2, 1)}
     assert [r[-1] for r in _report(state)] == [3, 3, 1, 1]
+    assert state.keyed(MESSAGES).current().filter("msg_id is null").collect()[0]["msg_ts"] == dt.datetime(2024, 1, 1, 10)
 
 
-def test_spend_of_a_day_is_replaced_by_a_smaller_amount(spark, state):
-    streaming.apply_batch(state, _batch(spark, ads_spend=[("alpha", "2024-01-01", "4"), ("beta", "2024-01-01", "9")]), 1, ALL, report=True)
+def test_spend_of_a_day_is_replaced_by_a_smaller_amount(landing):
+    state = landing.land(ads_spend=[("alpha", "2024-01-01", "4"), ("beta", "2024-01-01", "9")])
     assert _report(state) == [(D1, "alpha", 4.0, 1, 2), *FIRST[1:]]
-    assert state.keyed(ADS_SPEND).current().filter(F.col("campaign") == "alpha").collect()[0]["spend"] == 4.0
+    assert state.keyed(ADS_SPEND).current().filter("campaign = 'alpha'").collect()[0]["spend"] == 4.0
 
 
-def test_effect_needs_one_file_per_batch(spark, state):
+def test_effect_needs_one_file_per_batch(spark, landing):
     files = spark.createDataFrame([("leads/1.csv", "leads", None)], "src_file string, feed string, landed_at timestamp")
     with pytest.raises(ValueError, match="files_per_batch=1"):
-        late_file_effect(state, files)
+        late_file_effect(landing.run(), files)
