@@ -569,7 +569,34 @@ ERASE_LEAD = " UNION ALL ".join(
     for f in ("leads", "messages", "appointments")
 )
 
+LAST_CONTACT_BEFORE_BOOKING = f"""
+WITH messages AS (
+  SELECT * FROM ({NORMALIZE_MESSAGES}) WHERE lead_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lead_id, msg_ts ORDER BY msg_id DESC NULLS FIRST) = 1)
+SELECT b.booking_id, b.lead_id, b.booked_ts, m.msg_id, m.channel, m.from_side, epoch(b.booked_ts)::BIGINT - epoch(m.msg_ts)::BIGINT AS seconds_before
+FROM ({NORMALIZE_APPOINTMENTS}) b ASOF LEFT JOIN messages m ON b.lead_id = m.lead_id AND b.booked_ts >= m.msg_ts"""
+TIME_TO_BOOKING_CURVE = f"""
+WITH leads AS (SELECT * FROM ({NORMALIZE_LEADS}) WHERE lead_id IS NOT NULL),
+bookings AS (SELECT * FROM ({NORMALIZE_APPOINTMENTS})),
+watched AS (SELECT greatest((SELECT max(created_at) FROM leads), (SELECT max(booked_ts) FROM bookings)) AS until),
+seen AS (
+  SELECT l.lead_id, any_value(l.channel) AS channel, any_value(l.created_at) AS created_at, min(b.booked_ts) AS booked_ts
+  FROM leads l LEFT JOIN bookings b ON l.lead_id = b.lead_id AND b.booked_ts >= l.created_at GROUP BY l.lead_id),
+days AS (
+  SELECT channel, floor((epoch(coalesce(booked_ts, until)) - epoch(created_at)) / 86400)::INT AS day, count(*) AS leads, count(booked_ts) AS booked
+  FROM seen, watched GROUP BY ALL),
+risk AS (SELECT channel, day, booked, (sum(leads) OVER (PARTITION BY channel ORDER BY day DESC))::BIGINT AS at_risk FROM days)
+SELECT channel, day, at_risk, booked, product(1 - booked / at_risk) OVER (PARTITION BY channel ORDER BY day) AS unbooked_share FROM risk WHERE booked > 0"""
+LASTING_CAMPAIGN_KEYS = """
+WITH seen AS (
+  SELECT campaign, min(struct_pack(landed_at := landed_at, src_file := src_file)) AS first
+  FROM lead_rows JOIN landing_files USING (src_file) WHERE feed = 'leads' AND campaign <> '' GROUP BY campaign)
+SELECT campaign, row_number() OVER (ORDER BY first, campaign) AS sk, first.landed_at AS registered_at FROM seen"""
+
 SQL_BY_JOB: dict[str, str] = {
+    "last_contact_before_booking": LAST_CONTACT_BEFORE_BOOKING,
+    "time_to_booking_curve": TIME_TO_BOOKING_CURVE,
+    "lasting_campaign_keys": LASTING_CAMPAIGN_KEYS,
     "booking_show_rate_by_service": BOOKING_SHOW_RATE_BY_SERVICE,
     "booking_status_history": BOOKING_STATUS_HISTORY,
     "campaign_return_to_date": CAMPAIGN_RETURN_TO_DATE,

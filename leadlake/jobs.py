@@ -31,7 +31,7 @@ from leadlake.operators.sink import (
     overwrite_table,
     rebuild_table,
 )
-from leadlake.plans import consumption as cons
+from leadlake.plans import campaigns, consumption as cons, contacts
 from leadlake.plans import curated as cur
 from leadlake.plans import funnel, journeys, loads, quality, replay, report, upkeep
 from leadlake.plans.routes import clean_rows, clean_rows_with_calendar, typed_rows
@@ -610,3 +610,42 @@ def campaign_return_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_time_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long leads wait for an agent's answer, per day and channel."""
     return journeys.response_time_by_channel(normalize_messages(spark, tables_dir))
+
+
+def last_contact_before_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booking with the last message exchanged with its lead before it."""
+    bookings = clean_rows(read_cells(spark, tables_dir, APPOINTMENTS), APPOINTMENTS, ["booking_id", "lead_id", "booked_ts"])
+    return contacts.last_contact_before_booking(bookings, normalize_messages(spark, tables_dir))
+
+
+def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of bookings that would be lost without each message channel."""
+    bookings = clean_rows(read_cells(spark, tables_dir, APPOINTMENTS), APPOINTMENTS, ["lead_id", "booked_ts"])
+    sent = clean_rows(read_cells(spark, tables_dir, MESSAGES), MESSAGES, ["msg_id", "lead_id", "channel", "msg_ts"])
+    return contacts.channel_attribution(sent, bookings)
+
+
+def active_leads_trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active leads per day and channel and in the 7 and 30 days up to it, from stored daily summaries."""
+    folder = new_run_folder(spark, "active-leads")
+    contacts.store_active_leads(normalize_messages(spark, tables_dir), folder)
+    return contacts.active_leads_trailing(spark, folder)
+
+
+def time_to_booking_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the share of leads without a booking falls with the days since they came in, per lead channel."""
+    leads = clean_rows(read_cells(spark, tables_dir, LEADS), LEADS, ["lead_id", "created_at", "channel"])
+    return contacts.time_to_booking_curve(leads, clean_rows(read_cells(spark, tables_dir, APPOINTMENTS), APPOINTMENTS, ["lead_id", "booked_ts"]))
+
+
+def lasting_campaign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register of campaign keys after all leads files."""
+    keys = campaigns.CampaignKeys(spark, new_run_folder(spark, "campaign-keys"))
+    files = read_landing_files(spark, tables_dir).filter(F.col("feed") == LEADS.name)
+    keys.register(campaigns.first_seen(read_cells(spark, tables_dir, LEADS), files))
+    return keys.read()
+
+
+def spend_breaks_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of days over which each campaign's daily spend keeps its level."""
+    return campaigns.spend_breaks_by_campaign(fact_daily_spend(spark, tables_dir))

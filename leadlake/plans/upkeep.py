@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlake.feeds import APPOINTMENTS, FEEDS, LEADS, MESSAGES, Feed
 from leadlake.operators.sink import overwrite_partitions
+from leadlake.plans.digests import differing_days
 from leadlake.plans.loads import PARTITIONS, feed_folder, load_rows, read_source, remember_erased
 
 LEAD_FEEDS = (LEADS, MESSAGES, APPOINTMENTS)
@@ -36,20 +37,13 @@ def repair_source_days(spark: SparkSession, cells: DataFrame, feed: Feed, source
     """Replace the stored days that differ from the clean rows of ``cells``; returns these days.
 
     Incremental loads skip late rows and can store a key twice. Rows are compared
-    whole, with repeats counted. Returns ``event_date``, ``rows_before`` and
+    whole, with repeats counted, by digests of the days. Returns ``event_date``, ``rows_before`` and
     ``rows_after`` for each repaired day; a second repair finds none.
     """
-    clean = load_rows(cells, feed, source_root)
-    stored = read_source(spark, source_root, feed).select(*clean.columns)
-    both = stored.withColumns({"before": F.lit(1), "after": F.lit(0)}).unionByName(clean.withColumns({"before": F.lit(0), "after": F.lit(1)}))
-    rows = both.groupBy(*clean.columns).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    days = rows.groupBy("event_date").agg(
-        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), F.bool_or(F.col("before") != F.col("after")).alias("differs")
-    )
     # Kept as found: the stored rows change below.
-    wrong = days.filter("differs").drop("differs").checkpoint()
+    wrong = differing_days(spark, cells, feed, source_root).checkpoint()
     if not wrong.isEmpty():
-        _replace_days(clean, wrong, feed, source_root)
+        _replace_days(load_rows(cells, feed, source_root), wrong, feed, source_root)
     return wrong
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -67,3 +69,43 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``, sorted (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()) if fs.exists(hpath) else []
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file if none has that name yet; of several writers at once, only one gets True."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_path(spark, path)
+    fs.mkdirs(target.getParent())
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local renames are not atomic; a hard link is.
+        name = target.toUri().getPath()
+        complete = f"{name}.{uuid.uuid4().hex}.tmp"
+        with open(complete, "x", encoding="utf-8") as file:
+            file.write(text)
+        try:
+            os.link(complete, name)
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(complete)
+        return True
+    complete = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(complete)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(complete), fs.makeQualified(target), no_overwrite)
+    except Py4JJavaError as error:
+        fs.delete(complete, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

@@ -76,6 +76,9 @@ JOB_FUNCTIONS = {
     "typed_conversion_losses": jobs.typed_conversion_losses,
     "repair_source_days": jobs.repair_source_days,
     "erase_lead": jobs.erase_lead,
+    "last_contact_before_booking": jobs.last_contact_before_booking,
+    "time_to_booking_curve": jobs.time_to_booking_curve,
+    "lasting_campaign_keys": jobs.lasting_campaign_keys,
 }
 
 
