@@ -22,13 +22,17 @@ from leadlake.llm.text_hash import mixed, text_slices
 
 GRAMS = (1, 2, 3)
 BUCKETS = 1 << 13
-#: The model learns from at most so many texts of each language.
-TRAINING_TEXTS = 400
+#: The model learns from at most so many texts of each language, and so many in all, dealt evenly to the languages.
+TRAINING_TEXTS, ALL_TRAINING_TEXTS = 400, 20_000
+#: Of more different values than this, which no column of languages has, the commonest are learned.
+MOST_LANGUAGES = 4096
 #: Short pieces of the training texts are learned too, so that short texts are known.
 PIECE_CHARACTERS = (12, 40, 150)
 #: A longer text is judged in pieces of so many characters, and each piece counts by its length.
 SCORED_CHARACTERS = 1500
 LANDMARKS = 256
+#: So many texts are held as n-grams at a time.
+SLICE_TEXTS = 1024
 RIDGE = 1e-2
 
 
@@ -37,7 +41,8 @@ def gram_presence(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
 
     Letters are lower-cased; all else counts as a space.
     """
-    for row, end, _, _ in text_slices(texts, 1 << 18):
+    slices = ((row, min(row + SLICE_TEXTS, last)) for first, last, _, _ in text_slices(texts, 1 << 18) for row in range(first, last, SLICE_TEXTS))
+    for row, end in slices:
         lowered = [(t or "").lower() for t in texts[row:end].to_pylist()]
         codes = np.frombuffer("".join(f" {t} " for t in lowered).encode("utf-32-le", "replace"), np.uint32)
         used, place = np.unique(codes, return_inverse=True)
@@ -142,16 +147,18 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit the model on a bounded sample of texts of every known language.
 
-    Rows whose text or language is NULL are left out. At most `TRAINING_TEXTS`
-    of each language are used.
+    Rows whose text or language is NULL are left out. At most `TRAINING_TEXTS` of each
+    language and `ALL_TRAINING_TEXTS` together are used, so the sample does not grow
+    with the number of languages.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"))
     known = rows.filter("text is not null and lang is not null")
-    counts = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).checkpoint()
+    texts = min(TRAINING_TEXTS, ALL_TRAINING_TEXTS // max(1, counts.count()))
     draw = F.pmod(F.xxhash64("id", F.lit(23)), F.lit(1 << 30)) / float(1 << 30)
     # A share of each language that holds a few times the texts needed, then the exact number.
-    some = known.withColumn("draw", draw).join(F.broadcast(counts), "lang").filter(F.col("draw") * F.col("texts") <= 4 * TRAINING_TEXTS)
-    some = some.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))).filter(F.col("nth") <= TRAINING_TEXTS)
+    some = known.withColumn("draw", draw).join(F.broadcast(counts), "lang").filter(F.col("draw") * F.col("texts") <= 4 * texts + 16)
+    some = some.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))).filter(F.col("nth") <= texts)
     found = some.select("lang", "text").mapInArrow(_training_rows, "lang string, bits binary").toPandas()
     languages = sorted(set(found["lang"]))
     if not languages:

@@ -80,10 +80,18 @@ def record_id(*parts: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, chr(0).join(map(str, parts)))}>"
 
 
-def derived_records(source_id: str, url: str, date: str, headers: dict[str, str], body: str) -> list[tuple[str, str, dict[str, str], str]]:
-    """(type, record id, WARC headers, content) of the two records derived from a response."""
+def header_value(value: str) -> str:
+    """A value that stays on its header line: control characters are percent-encoded, as in a URL."""
+    return re.sub(r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}", value)
+
+
+def derived_records(source_id: str, url: str, date: str, headers: dict[str, str], body: str, payload: str | None = None) -> list[tuple[str, str, dict[str, str], str]]:
+    """(type, record id, WARC headers, content) of the two records derived from a response.
+
+    `payload` is the digest that the response was stored with; without one, it is taken from the body as UTF-8.
+    """
     text, markup = read_html(body)
-    source = {"WARC-Type": "response", "WARC-Record-ID": source_id, "WARC-Target-URI": url, "WARC-Date": date, "WARC-Payload-Digest": digest(body)}
+    source = {"WARC-Type": "response", "WARC-Record-ID": source_id, "WARC-Target-URI": url, "WARC-Date": date, "WARC-Payload-Digest": payload or digest(body)}
     described = {
         "Envelope": {
             "WARC-Header-Metadata": source,
@@ -104,7 +112,7 @@ def derived_records(source_id: str, url: str, date: str, headers: dict[str, str]
             "Content-Type": mime,
             "Content-Length": str(len(content.encode("utf-8", "replace"))),
         }
-        records.append((kind, own, fields, content))
+        records.append((kind, own, {name: header_value(value) for name, value in fields.items()}, content))
     return records
 
 
@@ -119,7 +127,7 @@ def _derived(id_type: pa.DataType):
                 for page in batch.slice(start, 256).to_pylist():
                     url, body = page["url"] or "", page["body"] or ""
                     source_id = page["source_id"] or record_id(page["id"], url)
-                    for kind, own, fields, content in derived_records(source_id, url, page["date"] or UNKNOWN_DATE, dict(page["http"] or ()), body):
+                    for kind, own, fields, content in derived_records(source_id, url, page["date"] or UNKNOWN_DATE, dict(page["http"] or ()), body, page["payload"]):
                         rows.append((page["id"], kind, own, source_id, [{"name": n, "value": v} for n, v in fields.items()], content))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
@@ -135,18 +143,21 @@ def derive_records(
     record_id_column: str | None = None,
     date_column: str | None = None,
     headers_column: str | None = None,
+    digest_column: str | None = None,
 ) -> DataFrame:
     """Two records per response: `metadata` (JSON) and `conversion` (plain text).
 
     Returns `id_column`, `record_type`, `record_id`, `refers_to` (the response's
     record id), `headers` (the record's WARC headers in order) and `content`. The
-    optional columns name the response's record id, its date as WARC writes it,
-    and its HTTP headers as a map; without a record id, one follows from id and URL.
+    optional columns name the response's record id, its date as WARC writes it, its
+    HTTP headers as a map, and its payload digest, which is passed on as it is. Without
+    a record id, one follows from id and URL; without a digest, one is taken from the
+    body as UTF-8. Control characters in header values are percent-encoded.
 
     NULL URLs and bodies count as empty; a body without markup is text. Repeated
     rows each get their records, with the same ids. Other columns are ignored.
     """
-    optional = {"source_id": (record_id_column, "string"), "date": (date_column, "string"), "http": (headers_column, "map<string,string>")}
+    optional = {"source_id": (record_id_column, "string"), "date": (date_column, "string"), "http": (headers_column, "map<string,string>"), "payload": (digest_column, "string")}
     rows = responses.select(
         F.col(id_column).alias("id"),
         F.col(url_column).cast("string").alias("url"),

@@ -136,6 +136,17 @@ def test_web_archive_records(spark, tmp_path):
     assert count == 6
 
 
+def test_header_values_stay_on_their_line_and_digests_are_passed_on(spark):
+    # A made-up address that tries to add a header of its own.
+    rows = spark.createDataFrame([(1, "http://h/a\r\nX-Own: 1", "<p>a", "sha1:AAAA"), (1, "http://h/b", "<p>b", None)], "page_id long, url string, html string, headers string")
+    for record in warc.derive_records(rows, digest_column="headers").collect():
+        fields = dict(record.headers)
+        first = fields["WARC-Target-URI"] != "http://h/b"
+        assert not first or fields["WARC-Target-URI"] == "http://h/a%0D%0AX-Own: 1"
+        assert fields["WARC-Source-Payload-Digest"] == ("sha1:AAAA" if first else warc.digest("<p>b"))
+    assert warc.derive_records(rows.limit(0)).count() == 0
+
+
 def test_only_the_content_of_hidden_elements_is_left_out():
     page = "<p>a<svg title='x>y' /><svg/>b<svg-icon name=i></svg-icon>c<template-card><a href='/d'>d</a></template-card><svg width='1'><path/>no</svg>e<SCRIPT\n>no</SCRIPT>f"
     text, markup = warc.read_html(page)

@@ -99,3 +99,29 @@ def test_quality_pools_sites_and_leaves_the_document_out(spark):
     odd = spark.createDataFrame([(1, None, None, 0), (None, "", "a", 0), (1, None, None, 0)], docs.schema)
     assert quality.score_quality(odd, weights).filter("quality between 0 and 1").count() == 3
     assert quality.score_quality(docs.limit(0), quality.fit_quality(docs, docs.limit(0))).count() == 0
+
+
+def test_fluent_advertisements_are_told_from_articles(spark):
+    """Both have the same letters, lengths and marks; only some of their words differ. All texts are made up."""
+    rng = random.Random(6)
+    common = [text(rng, "aa", 1) for _ in range(400)]
+    selling, telling = ([text(rng, "aa", 1) + "ra" for _ in range(60)] for _ in range(2))
+    rows = []
+    for i in range(900):
+        words = [rng.choice((telling if i % 3 else selling) if rng.random() < 0.15 else common) for _ in range(60)]
+        rows.append((i, " ".join(words) + ".", f"site{i % 7}", int(i % 3 > 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
+    model = quality.fit_quality(docs, docs.filter("doc_id % 5 <> 0"))
+    found = {r.doc_id: r.own_quality for r in quality.score_quality(docs, model).filter("doc_id % 5 = 0").collect()}
+    assert sum((found[i] >= 0.5) == bool(good) for i, _, _, good in rows if i in found) >= 0.97 * len(found)
+
+
+def test_the_sample_is_shared_by_all_languages(spark, monkeypatch):
+    monkeypatch.setattr(language, "ALL_TRAINING_TEXTS", 30)
+    seen = []
+    fit = language.fit_kernel_ridge
+    monkeypatch.setattr(language, "fit_kernel_ridge", lambda bits, labels, names: seen.append(len(labels)) or fit(bits, labels, names))
+    rng = random.Random(7)
+    rows = [(i, text(rng, lang, 3), lang) for i, lang in enumerate(list(SYLLABLES) * 50)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert seen[0] <= 30 * 4 and model.languages == sorted(SYLLABLES)
