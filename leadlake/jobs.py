@@ -31,9 +31,9 @@ from leadlake.operators.sink import (
     overwrite_table,
     rebuild_table,
 )
-from leadlake.plans import campaigns, consumption as cons, contacts
+from leadlake.plans import campaigns, compaction, consumption as cons, contacts
 from leadlake.plans import curated as cur
-from leadlake.plans import funnel, journeys, loads, quality, replay, report, upkeep
+from leadlake.plans import funnel, journeys, loads, quality, replay, report, spellings, upkeep
 from leadlake.plans.routes import clean_rows, clean_rows_with_calendar, typed_rows
 from leadlake.plans.warehouse import (
     Warehouse,
@@ -439,6 +439,28 @@ def erase_lead(spark: SparkSession, tables_dir: str, lead_id: str = "LD200000000
     return spark.createDataFrame(done, "feed string, removed_rows bigint, removed_days bigint, stored_rows bigint")
 
 
+def withdraw_landing_file(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
+    """Full load of the leads, then the last file that landed before ``cutoff`` is withdrawn: rows that change per day."""
+    root, cells = new_run_folder(spark, "source"), read_cells(spark, tables_dir, LEADS)
+    loads.full_load(cells, LEADS, root)
+    landed = read_landing_files(spark, tables_dir).filter((F.col("feed") == LEADS.name) & (F.col("landed_at") < F.lit(cutoff)))
+    last = landed.agg(F.max(F.struct("landed_at", "src_file")).alias("last")).select("last.src_file").first()[0]
+    return upkeep.withdraw_file(spark, cells, LEADS, root, last)
+
+
+def compact_source_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file loaded by itself, then the files of each day merged: rows and files per feed and day."""
+    root = new_run_folder(spark, "source")
+    parts = []
+    for name, feed in FEEDS.items():
+        cells = read_cells(spark, tables_dir, feed)
+        for row in cells.select("src_file").distinct().sort("src_file").toLocalIterator():
+            batch = loads.load_rows(cells.filter(F.col("src_file") == row["src_file"]), feed, root)
+            append_partitions(batch, loads.feed_folder(root, feed), loads.PARTITIONS)
+        parts.append(compaction.compact_days(spark, root, feed).select(F.lit(name).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def high_watermark(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
     """Each feed's stored mark after an incremental run over the files landed before ``cutoff``."""
     root = new_run_folder(spark, "source")
@@ -649,3 +671,9 @@ def lasting_campaign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_breaks_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of days over which each campaign's daily spend keeps its level."""
     return campaigns.spend_breaks_by_campaign(fact_daily_spend(spark, tables_dir))
+
+
+def unify_campaign_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign names of cleaned leads and spend, each with the main spelling of its group."""
+    named = [clean_rows(read_cells(spark, tables_dir, feed), feed, ["campaign"]) for feed in (LEADS, ADS_SPEND)]
+    return spellings.main_names(reduce(DataFrame.unionByName, named), "campaign")

@@ -51,10 +51,22 @@ def remember_erased(spark: SparkSession, source_root: str, lead_id: str) -> None
     spark.createDataFrame([(lead_id,)], "lead_id string").coalesce(1).write.mode("append").parquet(_erased_folder(source_root))
 
 
+def _withdrawn_folder(source_root: str) -> str:
+    return f"{source_root.rstrip('/')}/withdrawn_files"
+
+
+def remember_withdrawn(spark: SparkSession, source_root: str, src_file: str) -> None:
+    """Note a landing file whose rows no later load below this source root may use."""
+    spark.createDataFrame([(src_file,)], "src_file string").coalesce(1).write.mode("append").parquet(_withdrawn_folder(source_root))
+
+
 def load_rows(cells: DataFrame, feed: Feed, source_root: str) -> DataFrame:
-    """The clean rows of a batch with calendar columns, without those of erased leads."""
+    """The clean rows of a batch with calendar columns, without withdrawn files and erased leads."""
+    spark, folder = cells.sparkSession, _withdrawn_folder(source_root)
+    if "src_file" in cells.columns and path_exists(spark, folder):
+        cells = cells.join(spark.read.schema("src_file string").parquet(folder), "src_file", "left_anti")
     rows = clean_rows_with_calendar(cells, feed)
-    spark, folder = cells.sparkSession, _erased_folder(source_root)
+    folder = _erased_folder(source_root)
     if "lead_id" not in feed.columns or not path_exists(spark, folder):
         return rows
     erased = spark.read.schema("lead_id string").parquet(folder)
@@ -198,5 +210,6 @@ __all__ = [
     "read_source",
     "register_source_tables",
     "remember_erased",
+    "remember_withdrawn",
     "source_ddl",
 ]

@@ -1,6 +1,6 @@
-"""Corrections of the stored source layer: repaired days and erased leads.
+"""Corrections of the stored source layer: repaired days, erased leads and withdrawn landing files.
 
-Both replace whole day partitions and leave all other days untouched.
+All replace whole day partitions and leave all other days untouched.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlake.feeds import APPOINTMENTS, FEEDS, LEADS, MESSAGES, Feed
 from leadlake.operators.sink import overwrite_partitions
 from leadlake.plans.digests import differing_days
-from leadlake.plans.loads import PARTITIONS, feed_folder, load_rows, read_source, remember_erased
+from leadlake.plans.loads import PARTITIONS, feed_folder, load_rows, read_source, remember_erased, remember_withdrawn
 
 LEAD_FEEDS = (LEADS, MESSAGES, APPOINTMENTS)
 
@@ -74,3 +74,31 @@ def erase_lead(spark: SparkSession, source_root: str, lead_id: str) -> list[tupl
             _replace_days(kept, days, feed, source_root)
         done.append((feed.name, removed["rows"] or 0, removed["days"]))
     return done
+
+
+def withdraw_file(spark: SparkSession, cells: DataFrame, feed: Feed, source_root: str, src_file: str) -> DataFrame:
+    """Bring the stored days of a feed to what they would be if a landing file had never arrived.
+
+    ``cells`` are those of all landed files. A key whose stored row came from the file falls
+    back to its best row elsewhere, maybe on another day. The file is remembered first, so
+    no later load uses it, even if the run stops half-way; other days are not rewritten.
+
+    Returns ``event_date``, ``removed_rows`` and ``added_rows`` (compared whole, repeats
+    counted) of each day that changes; withdrawing the file again finds none.
+    """
+    remember_withdrawn(spark, source_root, src_file)
+    days = differing_days(spark, cells, feed, source_root).checkpoint()
+    rows = load_rows(cells, feed, source_root)
+    # One value per calendar day at most; other stored days stay unread.
+    stored = read_source(spark, source_root, feed).filter(F.make_date(*PARTITIONS).isin([r["event_date"] for r in days.collect()]))
+    columns = ["event_date", *feed.columns]
+    both = stored.select(*columns, F.lit(1).alias("side")).unionByName(
+        rows.join(days, "event_date", "left_semi").select(*columns, F.lit(-1).alias("side"))
+    )
+    surplus = both.groupBy(*columns).agg(F.sum("side").alias("n"))
+    counts = [F.sum(F.greatest(n, F.lit(0))).alias(name) for n, name in ((F.col("n"), "removed_rows"), (-F.col("n"), "added_rows"))]
+    # Kept as found: the stored rows change below.
+    changes = surplus.groupBy("event_date").agg(*counts).checkpoint()
+    if not days.isEmpty():
+        _replace_days(rows, days, feed, source_root)
+    return changes

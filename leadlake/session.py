@@ -77,6 +77,12 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()) if fs.exists(hpath) else []
 
 
+def discard_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate rows; only for one that the caller made itself in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_once(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small file if none has that name yet; of several writers at once, only one gets True."""
     jvm = spark.sparkContext._jvm
