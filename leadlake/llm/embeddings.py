@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm.graph import join_counted, smallest_ids, spanning_links
+from leadlake.llm.graph import smallest_ids, spanning_links
+from leadlake.operators.components import join_counted
 
 #: Centres are fitted on so many vectors, or fewer if these take more than so many bytes.
 SAMPLE_VECTORS, SAMPLE_BYTES = 20_000, 64 << 20

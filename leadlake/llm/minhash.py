@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlake.llm.graph import join_counted, smallest_ids, spanning_links
+from leadlake.llm.graph import smallest_ids, spanning_links
 from leadlake.llm.text_hash import WHITE_SPACE_WORDS, mixed, text_slices, window_hashes, word_hashes
+from leadlake.operators.components import join_counted
 
 PERMUTATIONS = 75
 BANDS, BAND_VALUES = 30, 5

@@ -8,8 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from leadlake.llm import decontaminate, embeddings, graph, minhash
-from leadlake.llm.graph import connected_components, spanning_links
+from leadlake.llm import decontaminate, embeddings, minhash
+from leadlake.llm.graph import spanning_links
 
 DOCS = "doc_id long, text string, bands string"
 VOCABULARY = [f"w{i}" for i in range(300)]
@@ -68,12 +68,6 @@ def test_near_duplicates_of_rows_without_an_id_and_of_no_rows(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
-    roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert roots == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)}
-
-
 def test_spanning_links_keep_components():
     rng = np.random.default_rng(1)
     for _ in range(100):
@@ -152,12 +146,3 @@ def test_a_window_of_many_items_and_repeated_documents(spark):
     found = decontaminate.benchmark_overlap(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     got = sorted((r.doc_id, r.n_words, r.n_hit, len(r["items"]), r.contaminated) for r in found)
     assert got == [(1, 14, 14, 1000, True), (1, 14, 14, 1000, True), (2, 400_014, 14, 1000, False), (3, 13, 13, 1000, True)]
-
-
-@pytest.mark.parametrize("frequent_one_in", [1, 50])
-def test_components_with_frequent_nodes(spark, monkeypatch, frequent_one_in):
-    """A node with very many links on both sides, whichever way its rows are joined."""
-    monkeypatch.setattr(graph, "FREQUENT_ONE_IN", frequent_one_in)
-    links = [(500, i) for i in range(1, 1000, 2)] + [(i, i + 1) for i in range(2000, 2010)]
-    roots = {r.node: r.root for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert roots == {i: 1 for i in [500, *range(3, 1000, 2)]} | {i: 2000 for i in range(2001, 2011)}
