@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadlake.llm import decontaminate, embeddings, minhash
@@ -103,6 +104,27 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_a_vector_near_all_cells_is_sent_once_per_part():
+    units = np.random.default_rng(1).normal(size=(4000, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    centres = embeddings.fit_centres(units, 100).astype(np.float32)
+    codes = embeddings._binary(np.rint(units * embeddings.SCALE).astype(np.int16))
+    nodes = pa.array(np.random.default_rng(2).integers(-(2**63), 2**63, len(units)))
+    sizes = np.bincount((embeddings._decoded(codes, 32) @ centres.T).argmax(axis=1), minlength=100)
+    deal = embeddings._dealt(embeddings._Cells(centres, 0.95), np.cumsum([0, *sizes]), 4)
+    sent = pa.Table.from_batches(deal([pa.RecordBatch.from_arrays([nodes, nodes, codes], ["node", "copies", "code"])]))
+    assert len(sent) <= 4 * len(units)
+    assert len(set(sent["block"].to_pylist())) == 10
+
+
+def test_pairs_at_the_very_limit_are_decided_by_whole_vectors(spark):
+    angles = [np.arccos(0.95 + step) for step in (1e-9, -1e-9, 1e-6, -1e-6)]
+    vectors = [[1.0, 0.0, 0.0]] + [[np.cos(a), np.sin(a) * np.cos(i * np.pi / 2), np.sin(a) * np.sin(i * np.pi / 2)] for i, a in enumerate(angles)]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    found = embeddings.similar_vectors(spark.createDataFrame([*rows, (9, rows[1][1])], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (3, 0), 1: (2, 0), 2: (0, 2), 3: (1, 0), 4: (0, 4), 9: (2, 0)}
+
+
 def test_benchmark_overlap_matches_a_search_of_every_window(spark):
     rng = random.Random(4)
     items = {i: rng.choices(VOCABULARY, k=rng.choice([3, 12, 13, 30])) for i in range(20)} | {20: []}
