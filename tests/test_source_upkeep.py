@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake import jobs
@@ -81,6 +83,21 @@ def load_each(spark, root: str, batches) -> None:
         append_partitions(loads.load_rows(cells(spark, LEADS, rows), LEADS, root), loads.feed_folder(root, LEADS), loads.PARTITIONS)
 
 
+def test_files_loaded_side_by_side_equal_one_load_after_another(spark, tmp_path, monkeypatch):
+    batches = [lead_rows(1, "aab") + lead_rows(2, "c"), lead_rows(1, "ab") + lead_rows(2, "a"), [], lead_rows(3, "d"), lead_rows(1, "e")]
+    load_each(spark, f"{tmp_path}/one", batches)
+    landed = reduce(DataFrame.unionByName, [cells(spark, LEADS, rows, f"leads/{i}.csv") for i, rows in enumerate(batches)])
+    writes = []
+    original = loads.append_partitions
+    monkeypatch.setattr(loads, "append_partitions", lambda *args, **options: writes.append(1) or original(*args, **options))
+    assert loads.append_each_file(spark, landed, LEADS, f"{tmp_path}/all") == 7
+    assert len(writes) == 1
+    one, together = (loads.read_source(spark, f"{tmp_path}/{name}", LEADS) for name in ("one", "all"))
+    assert not diff(rows_of_spark(together), rows_of_spark(one))
+    files = [sorted(str(f.parent.relative_to(tmp_path / name)) for f in (tmp_path / name).rglob("*.parquet")) for name in ("one", "all")]
+    assert files[0] == files[1] and len(files[0]) == 5
+
+
 def test_compaction_keeps_rows_and_leaves_merged_days_alone(spark, tmp_path):
     root = str(tmp_path)
     # The first day gets three files, one of them twice; the second day has one.
