@@ -98,6 +98,28 @@ def test_spend_of_a_day_is_replaced_by_a_smaller_amount(landing):
     assert state.keyed(ADS_SPEND).current().filter("campaign = 'alpha'").collect()[0]["spend"] == 4.0
 
 
+def test_files_of_one_batch_are_told_apart(spark, tmp_path):
+    landing = Landing(spark, tmp_path)
+    landing.run = lambda: None
+    times = {}
+    # Made up for the test. The second lead row replaces the first, which had counted for another day.
+    for second, (feed, row) in enumerate([
+        ("ads_spend", ("alpha", "2024-01-01", "10")), ("leads", ("L1", "2024-01-02T09:00:00Z", "web", "ads", "alpha")), ("ads_spend", ("alpha", "2024-01-02", "5")),
+        ("leads", ("L1", "2024-01-01T09:00:00Z", "web", "ads", "alpha")), ("ads_spend", ("alpha", "2024-01-01", "4")), ("ads_spend", ("alpha", "2024-01-01", "7")),
+    ]):
+        landing.land(**{feed: [row]})
+        times[f"{feed}/{landing.files}.csv"] = dt.datetime(2024, 2, 1, 0, 0, second)
+        os.utime(tmp_path / "landing" / feed / f"{landing.files}.csv", (1_700_000_000 + second,) * 2)
+    state = streaming.run_stream(
+        spark, str(tmp_path / "landing"), str(tmp_path / "lake"), str(tmp_path / "ckpt"), ["leads", "messages", "ads_spend"], report=True, bytes_per_batch=1 << 20, per_file=True
+    )
+    assert state.files().select("batch").distinct().count() == 1
+    log = spark.createDataFrame([(f, f.split("/")[0], t) for f, t in times.items()], "src_file string, feed string, landed_at timestamp")
+    effects = {r["src_file"]: (r["new_rows"], r["changed_rows"]) for r in late_file_effect(state, log).collect()}
+    assert [effects[f] for f in times] == [(1, 0), (0, 0), (1, 0), (0, 2), (0, 1), (0, 0)]
+    assert _report(state) == [(D1, "alpha", 4.0, 1, 0), (D2, "alpha", 5.0, 0, 0)]
+
+
 def test_effect_needs_one_file_per_batch(spark, landing):
     files = spark.createDataFrame([("leads/1.csv", "leads", None)], "src_file string, feed string, landed_at timestamp")
     with pytest.raises(ValueError, match="files_per_batch=1"):
