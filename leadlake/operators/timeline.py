@@ -19,6 +19,8 @@ def latest_before(rows: DataFrame, key: str, time: str, order: Sequence[Column],
     """
     ranks = [f"_order{i}" for i in range(len(order))]
     cut = rows.withColumns({"_slice": F.floor(F.unix_seconds(time) / slice_seconds), "_value": value, **dict(zip(ranks, order, strict=True))})
+    # Rows may come dealt out by key; a large key would then be summed up by slice in one task.
+    cut = cut.repartition(key, "_slice")
     within = Window.partitionBy(key, "_slice").orderBy(time, *ranks).rowsBetween(Window.unboundedPreceding, -1)
     near = cut.withColumn("_near", F.last("_value", ignorenulls=True).over(within))
     last = F.max(F.when(F.col("_value").isNotNull(), F.struct(time, *ranks, "_value")))["_value"]

@@ -26,7 +26,8 @@ def last_contact_before_booking(bookings: DataFrame, messages: DataFrame) -> Dat
     booking = F.struct(*bookings.columns)
     contact = F.struct("msg_id", "channel", "from_side", "msg_ts")
     booked = bookings.filter("lead_id is not null").select("lead_id", F.col("booked_ts").alias("at"), booking.alias("booking"))
-    leads = booked.select("lead_id").distinct()
+    # Looked up in a hash table, so the messages of a busy lead need not be sorted in one task.
+    leads = booked.select("lead_id").distinct().hint("shuffle_hash")
     sent = messages.join(leads, "lead_id", "left_semi").select("lead_id", F.col("msg_ts").alias("at"), contact.alias("contact"))
     events = booked.unionByName(sent, allowMissingColumns=True)
     # At the same time, messages stand before bookings.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from leadlake import jobs
 from leadlake.feeds import LEADS
 from leadlake.plans import loads
@@ -45,3 +47,20 @@ def test_report_broadcasts_the_per_day_messages(spark, data_dir):
     plan = _plan(jobs.daily_summary_clean(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastExchange" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_messages_of_a_busy_lead_are_not_gathered_in_one_sort(spark, data_dir, large_tables):
+    plan = _plan(jobs.last_contact_before_booking(spark, f"{data_dir}/sf0.001"))
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("ShuffledHashJoin" in line for line in semi_joins)
+    # Before rows are summed up by slice, they are dealt out by slice.
+    assert "REPARTITION_BY_COL" in plan
