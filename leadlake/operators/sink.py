@@ -41,20 +41,23 @@ def _observed_writer(df: DataFrame, parts: Sequence[str], balance: bool = True):
     quiet one does not become hundreds of tiny files. The count is observed
     after that shuffle, in the stage that writes: its tasks' updates are
     applied once even when an earlier stage is re-run after a lost executor.
+    Keys are mostly digits, which zstd stores in far fewer bytes than snappy.
     """
     balanced = df.hint("rebalance", *parts) if parts and balance else df
     observed, obs = _observed(balanced)
-    writer = observed.write.format("parquet")
+    writer = observed.write.format("parquet").option("compression", "zstd")
     return (writer.partitionBy(*parts) if parts else writer), obs
 
 
-def overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str]) -> int:
+def overwrite_partitions(df: DataFrame, path: str, parts: Sequence[str], *, balance: bool = True) -> int:
     """Replace only the partitions present in ``df``; other partitions stay.
 
     Uses dynamic partition overwrite as a write option, so the session default
-    (static, which would wipe the whole folder) does not matter.
+    (static, which would wipe the whole folder) does not matter. Old files go only
+    after all new ones are written, so ``df`` may read from ``path``. Without
+    ``balance``, each task writes the rows that it has.
     """
-    writer, obs = _observed_writer(df, parts)
+    writer, obs = _observed_writer(df, parts, balance)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     return _rows(obs, df)
 

@@ -18,15 +18,15 @@ from leadlake.plans.loads import PARTITIONS, feed_folder, load_rows, read_source
 LEAD_FEEDS = (LEADS, MESSAGES, APPOINTMENTS)
 
 
-def _replace_days(rows: DataFrame, days: DataFrame, feed: Feed, source_root: str) -> None:
+def _replace_days(rows: DataFrame, days: DataFrame, feed: Feed, source_root: str, *, balance: bool = True) -> None:
     """Store ``rows`` as the new content of ``days`` (``event_date``, ``rows_after``).
 
     A day that keeps no row is overwritten by an empty file, as a partitioned
-    write only touches days that it has rows for.
+    write only touches days that it has rows for. ``balance`` as in ``overwrite_partitions``.
     """
     folder = feed_folder(source_root, feed)
     chosen = rows.join(days.select("event_date"), "event_date", "left_semi")
-    overwrite_partitions(chosen.select(*rows.columns), folder, PARTITIONS)
+    overwrite_partitions(chosen.select(*rows.columns), folder, PARTITIONS, balance=balance)
     nothing = rows.drop(*PARTITIONS).limit(0)
     for day in days.filter("rows_after = 0").toLocalIterator():
         date = day["event_date"]
@@ -69,9 +69,8 @@ def erase_lead(spark: SparkSession, source_root: str, lead_id: str) -> list[tupl
         days = days.filter("removed > 0").checkpoint()
         removed = days.agg(F.sum("removed").alias("rows"), F.count("*").alias("days")).first()
         if removed["days"]:
-            # The rows to keep are stored apart first, as their own files are replaced.
-            kept = stored.join(days, "event_date", "left_semi").filter(~own).select(*stored.columns).checkpoint()
-            _replace_days(kept, days, feed, source_root)
+            # A stored file holds one day, so the rows read from it are written as they come, without a shuffle.
+            _replace_days(stored.filter(~own), days, feed, source_root, balance=False)
         done.append((feed.name, removed["rows"] or 0, removed["days"]))
     return done
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,3 +156,20 @@ def test_withdrawn_file_leaves_no_trace(spark, tmp_path):
     assert upkeep.withdraw_file(spark, landed, LEADS, root, "leads/bad.csv").collect() == []
     loads.full_load(landed, LEADS, root)
     assert not diff(rows_of_spark(loads.read_source(spark, root, LEADS)), want)
+
+
+def test_erasing_a_lead_copies_no_other_rows_aside(spark, tmp_path):
+    rows = [(f"L{i % 4000}", f"2024-01-0{1 + i % 5}T09:00:00Z", "web", f"made-up source {i}", "alpha") for i in range(4000)]
+    root = str(tmp_path / "source")
+    for feed in upkeep.LEAD_FEEDS:
+        loads.full_load(cells(spark, feed, rows if feed is LEADS else []), feed, root)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def kept_aside():
+        return sum(f.stat().st_size for f in shared.rglob("part-*"))
+
+    before = kept_aside()
+    assert upkeep.erase_lead(spark, root, "L7")[0] == ("leads", 1, 1)
+    assert kept_aside() - before < 20_000
+    left = {r["lead_id"] for r in loads.read_source(spark, root, LEADS).collect()}
+    assert left == {f"L{i}" for i in range(4000)} - {"L7"}
