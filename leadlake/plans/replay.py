@@ -77,7 +77,7 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
     timed = winners.filter(F.col(feed.event).isNotNull()).withColumn("_ev", event_micros(winners, feed.event))
     # Read twice below, so the passes above are run once and their result is stored.
     folder = new_run_folder(cells.sparkSession, "replay")
-    timed.write.parquet(folder)
+    timed.write.option("compression", "zstd").parquet(folder)
     timed = cells.sparkSession.read.schema(timed.schema).parquet(folder)
 
     # Each key's first timed winner raises the mark from its file onwards.
@@ -85,7 +85,8 @@ def stored_after_replay(cells: DataFrame, landing_files: DataFrame, feed: Feed)
     raised = first.groupBy(F.col("f.arrival").alias("arrival")).agg(F.max("f._ev").alias("raise"))
     per_file = files.select("arrival").join(raised, "arrival", "left")
     marks = running_max_before(per_file, ["arrival"], "raise", "mark_before").select("arrival", "mark_before")
-    kept = timed.join(marks, "arrival").filter(F.col("mark_before").isNull() | (F.col("_ev") > F.col("mark_before")))
+    # Two numbers for each landing file; the rows stay where they are, also those of a file that holds much of the feed.
+    kept = timed.join(F.broadcast(marks), "arrival").filter(F.col("mark_before").isNull() | (F.col("_ev") > F.col("mark_before")))
     return kept.select(*feed.columns)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from leadlake import jobs
-from leadlake.feeds import LEADS
-from leadlake.plans import loads
+from leadlake.feeds import LEADS, MESSAGES
+from leadlake.plans import loads, replay
+from leadlake.sources.landing import read_landing_files
 
 
 def _plan(df) -> str:
@@ -58,6 +59,12 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_replayed_rows_stay_in_place_to_meet_their_mark(spark, data_dir, large_tables):
+    tables = f"{data_dir}/sf0.001"
+    plan = _plan(replay.stored_after_replay(jobs.read_cells(spark, tables, MESSAGES), read_landing_files(spark, tables), MESSAGES))
+    assert "BroadcastHashJoin [arrival#" in plan and "SortMergeJoin [arrival#" not in plan
+
+
 def test_messages_of_a_busy_lead_are_not_gathered_in_one_sort(spark, data_dir, large_tables):
     plan = _plan(jobs.last_contact_before_booking(spark, f"{data_dir}/sf0.001"))
     semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
