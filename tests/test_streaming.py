@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlake.feeds import ADS_SPEND, FEEDS, LEADS, MESSAGES
 from leadlake.streaming import jobs as streaming
 from leadlake.streaming.effects import late_file_effect
-from leadlake.streaming.keyed import BestRows, KeyedTable, _packed, _unpacked
+from leadlake.streaming.keyed import LEAST_PARTITIONS, BestRows, KeyedTable, _packed, _unpacked
 from tests.cells import LEADS_ROWS, MESSAGES_ROWS, SPEND_ROWS
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -160,3 +160,16 @@ def test_the_rows_of_a_slot_are_taken_as_one_table():
     assert told(("k", "t", 5.0, "g", 2)) == []
     assert told(("k", "t", 4.0, "g", 2), ("l", "v", 1.0, "g", 2)) == [("k", "t", 5.0, -1), ("k", "t", 4.0, 1)]
     assert held.stored == 2
+
+
+def test_state_has_few_partitions_however_many_the_session_shuffles_to(spark, tmp_path):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "60")
+    try:
+        Landing(spark, tmp_path).land(ads_spend=SPEND_ROWS)
+        assert spark.conf.get(name) == "60"
+    finally:
+        spark.conf.set(name, before)
+    stores = [folder for folder in os.listdir(tmp_path / "ckpt" / "state" / "0") if folder.isdigit()]
+    assert len(stores) == max(LEAST_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
