@@ -44,13 +44,18 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
 
     The grouped ``min`` over a struct runs partially on every map task before the
     shuffle, so a hot key (a bot lead or the NULL key holding a large share of
-    rows) reaches the final reducer as one row per map partition.
+    rows) reaches the final reducer as one row per map partition. A single column
+    needs no struct, as ``min`` passes over NULLs; numbers, dates and times are then
+    aggregated without sorting the rows.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     ranked = list(order) + [c for c in rest if c not in order]
     columns = df.columns if columns is None else list(columns)
     ranked = ranked[: max((ranked.index(c) + 1 for c in columns if c not in keys), default=1)]
+    if len(ranked) == 1:
+        best = df.groupBy(*keys).agg(F.min(ranked[0]).alias("best"))
+        return best.select(*[F.col(c) if c in keys else F.col("best").alias(c) for c in columns])
     fields = []
     for i, c in enumerate(ranked):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]

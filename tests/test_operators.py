@@ -7,7 +7,7 @@ import uuid
 
 from leadlake.feeds import ADS_SPEND, APPOINTMENTS
 from leadlake.operators.aggregate import row_count
-from leadlake.operators.clean import dedup_by_composite_key
+from leadlake.operators.clean import dedup_by_composite_key, dedup_by_key
 from leadlake.operators.project import project_rename
 from leadlake.operators.scan import lenient_cast, strict_scan
 from leadlake.plans import loads
@@ -59,3 +59,10 @@ def test_running_max_before_and_multi_column_numbering(spark):
     pairs = spark.createDataFrame([(x % 7, f"n{x:03d}") for x in range(200)], "a long, b string")
     numbered = sorted((r["a"], r["b"], r["sk"]) for r in surrogate_key(pairs, ["a", "b"]).collect())
     assert [sk for _, _, sk in numbered] == list(range(1, 201))
+
+
+def test_single_column_dedup_needs_no_sort(spark):
+    rows = [("a", dt.date(2024, 1, 2)), ("a", None), ("a", dt.date(2024, 1, 1)), ("b", None), (None, dt.date(2024, 1, 3))]
+    best = dedup_by_key(spark.createDataFrame(rows, "k string, day date"), ["k"], ["day"])
+    assert {tuple(r) for r in best.collect()} == {("a", dt.date(2024, 1, 1)), ("b", None), (None, dt.date(2024, 1, 3))}
+    assert "SortAggregate" not in best._jdf.queryExecution().toString()
