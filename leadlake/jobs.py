@@ -423,9 +423,10 @@ def ingest_restart_after_stop(spark: SparkSession, tables_dir: str, cutoff=FIRST
 
 def repair_source_days(spark: SparkSession, tables_dir: str, cutoff=FIRST_RUN_CUTOFF) -> DataFrame:
     """The days that two incremental runs leave wrong, after they were replaced by their clean rows."""
-    root = new_run_folder(spark, "source")
-    _two_incremental_runs(spark, tables_dir, cutoff, root)
-    return upkeep.repair_source(spark, _cells(spark, tables_dir), root)
+    root, cells = new_run_folder(spark, "source"), _cells(spark, tables_dir)
+    with loads.cleaned_once(cells, root):
+        _two_incremental_runs(spark, tables_dir, cutoff, root)
+        return upkeep.repair_source(spark, cells, root)
 
 
 def erase_lead(spark: SparkSession, tables_dir: str, lead_id: str = "LD200000000001") -> DataFrame:

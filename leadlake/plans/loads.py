@@ -9,9 +9,11 @@ by ``y/m/d``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import islice
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,21 @@ def load_rows(cells: DataFrame, feed: Feed, source_root: str, per: tuple[str, ..
     return rows.join(erased, "lead_id", "left_anti").select(*rows.columns)
 
 
+@contextmanager
+def cleaned_once(cells_by_feed: Mapping[str, DataFrame], source_root: str) -> Iterator[None]:
+    """Inside the block, loads and repairs of these same batches clean them only once.
+
+    The clean rows are kept on the executors' disks from their first use to the end
+    of the block. Leads erased or files withdrawn inside it are still left out.
+    """
+    kept = [load_rows(cells_by_feed[name], feed, source_root).persist(StorageLevel.DISK_ONLY) for name, feed in FEEDS.items()]
+    try:
+        yield
+    finally:
+        for rows in kept:
+            rows.unpersist()
+
+
 def full_load(cells: DataFrame, feed: Feed, source_root: str) -> int:
     """Clean a batch and replace the day partitions it holds; returns rows written."""
     return overwrite_partitions(load_rows(cells, feed, source_root), feed_folder(source_root, feed), PARTITIONS)
@@ -226,6 +243,7 @@ __all__ = [
     "MODES",
     "PARTITIONS",
     "append_each_file",
+    "cleaned_once",
     "feed_folder",
     "full_load",
     "high_watermark",

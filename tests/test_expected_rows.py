@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from leadlake.feeds import ADS_SPEND, APPOINTMENTS, LEADS, MESSAGES
+from leadlake.feeds import ADS_SPEND, APPOINTMENTS, FEEDS, LEADS, MESSAGES
 from leadlake.operators.scan import strict_scan
 from leadlake.plans import funnel, journeys, loads, quality, report, upkeep
 from leadlake.plans.routes import clean_rows
@@ -132,3 +132,17 @@ def test_repair_replaces_only_wrong_days(spark, tmp_path):
     stored = loads.read_source(spark, root, LEADS)
     assert same(stored.select("lead_id", "event_date"), [("L1", dt.date(2024, 1, 3)), ("L2", dt.date(2024, 1, 4))])
     assert upkeep.repair_source_days(spark, everything, LEADS, root).count() == 0
+
+
+def test_loads_and_repair_share_clean_rows(spark, tmp_path):
+    root = str(tmp_path)
+    late = [("L1", "2024-01-05T10:00:00Z", "web", "ads", "alpha"), ("L1", "2024-01-03T10:00:00Z", "web", "ads", "alpha")]
+    batches = {name: cells(spark, feed, late if feed is LEADS else []) for name, feed in FEEDS.items()}
+    with loads.cleaned_once(batches, root):
+        assert loads.load_rows(batches["leads"], LEADS, root).storageLevel.useDisk
+        loads.incremental_load(spark, cells(spark, LEADS, late[:1]), LEADS, root)
+        repaired = upkeep.repair_source_days(spark, batches["leads"], LEADS, root)
+        loads.remember_erased(spark, root, "L1")
+        assert loads.load_rows(batches["leads"], LEADS, root).count() == 0
+    assert same(repaired, [(dt.date(2024, 1, 3), 0, 1), (dt.date(2024, 1, 5), 1, 0)])
+    assert not loads.load_rows(batches["leads"], LEADS, root).storageLevel.useDisk
